@@ -44,7 +44,8 @@ def flatten(attrs: DataFrame, roots: list[str] | None, carry: list[str] | None =
     ``attrs`` has one row per event and top-level attribute (``event_ref``, ``attribute``,
     ``value`` VARIANT, plus ``carry`` columns). ``roots=None`` descends into every attribute.
     Output columns: ``event_ref``, carry columns, ``path`` (array of keys as sent),
-    ``column_name``, ``value`` (VARIANT), ``kind`` and ``text`` (canonical value text). Null
+    ``column_name``, ``from_root`` (whether the cell comes from a chosen root), ``value``
+    (VARIANT), ``json`` (its compact rendering), ``kind`` and ``text`` (canonical value text). Null
     leaves and leaves under empty objects give no rows.
     """
     spark = attrs.sparkSession
@@ -82,6 +83,7 @@ def flatten(attrs: DataFrame, roots: list[str] | None, carry: list[str] | None =
         *carry,
         "path",
         column_name_of(F.col("path")).alias("column_name"),
+        root_match(F.col("path")[0], roots).alias("from_root"),
         "value",
         "json",
         "kind",
