@@ -43,3 +43,23 @@ def collisions(cells: DataFrame) -> DataFrame:
 def quote_identifier(name: str) -> str:
     """A Spark SQL identifier for any column name: backticks, with inner backticks doubled."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def column_order(cells: DataFrame, key_field: str = "messageId", by: list[str] | None = None) -> DataFrame:
+    """The batch's column order: the key first, then attributes that are not roots, then the
+    leaves of each root depth-first, keys by code point at every level.
+
+    ``cells`` needs ``column_name``, ``path`` and ``from_root`` (whether the cell came from a root).
+    Returns one row per ``by`` group and column with its 1-based ``position``. The column list
+    is the batch's schema, so the ranking runs over at most one row per column.
+    """
+    by = by or []
+    group = (
+        F.when((F.size("path") == 1) & (F.col("path")[0] == key_field) & ~F.col("from_root"), F.lit(0))
+        .when(~F.col("from_root"), F.lit(1))
+        .otherwise(F.lit(2))
+    )
+    keyed = cells.select(*by, "column_name", F.struct(group.alias("g"), F.col("path").alias("p")).alias("k"))
+    cols = keyed.groupBy(*by, "column_name").agg(F.min("k").alias("k"))
+    w = Window.partitionBy(*by).orderBy("k", "column_name")
+    return cols.withColumn("position", F.row_number().over(w).cast("int")).drop("k")

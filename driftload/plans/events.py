@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from driftload.functions.json_text import json_of_json, kind_of_json, text_of_json
 from driftload.operators.flatten import flatten
-from driftload.operators.names import collisions
+from driftload.operators.names import collisions, column_order
 from driftload.operators.parsing import attribute_texts, attributes, drop_attributes, explode_events, screen
 from driftload.operators.transform import SHARD_RECORD_KEY, rejects, with_text
 from driftload.plans.common import DEFAULT_ROOTS, DROP_FIELD, KEY_FIELD, cells_long, job_config, shard_batch
@@ -91,26 +91,6 @@ def name_collisions(spark: SparkSession, folder: str) -> DataFrame:
     return collisions(t.all_cells)
 
 
-def column_order(cells: DataFrame, key_field: str = KEY_FIELD, by: list[str] | None = None) -> DataFrame:
-    """The batch's column order: the key first, then attributes that are not roots, then the
-    leaves of each root depth-first, keys by code point at every level.
-
-    ``cells`` needs ``column_name``, ``path`` and ``descend`` (whether the cell came from a root).
-    Returns one row per ``by`` group and column with its 1-based ``position``. The column list
-    is the batch's schema, so the ranking runs over at most one row per column.
-    """
-    by = by or []
-    group = (
-        F.when((F.size("path") == 1) & (F.col("path")[0] == key_field) & ~F.col("from_root"), F.lit(0))
-        .when(~F.col("from_root"), F.lit(1))
-        .otherwise(F.lit(2))
-    )
-    keyed = cells.select(*by, "column_name", F.struct(group.alias("g"), F.col("path").alias("p")).alias("k"))
-    cols = keyed.groupBy(*by, "column_name").agg(F.min("k").alias("k"))
-    w = Window.partitionBy(*by).orderBy("k", "column_name")
-    return cols.withColumn("position", F.row_number().over(w).cast("int")).drop("k")
-
-
 def cast_all_to_string(spark: SparkSession, folder: str) -> DataFrame:
     """Every non-null cell of the batch as text, with its column's place in the batch order."""
     cells = shard_batch(spark, folder).cells
