@@ -105,22 +105,33 @@ class CatalogTable:
             return
         cols = ", ".join(f"{quote_identifier(n)} variant" for n in names)
         self.spark.sql(f"ALTER TABLE {self.ident} ADD COLUMNS ({cols})")
-        self.spark.catalog.refreshTable(f"{self.database}.{self.table}")
+        self._refresh(self.spark)
 
     def append_by_name(self, df: DataFrame) -> None:
         """Append rows matched to columns by name; table columns the rows lack get NULL."""
+        session = df.sparkSession
         view = f"_dl_append_{abs(hash((self.database, self.table, id(df))))}"
         df.createOrReplaceTempView(view)
-        self.spark.sql(f"INSERT INTO {self.ident} BY NAME SELECT * FROM {view}")
-        self.spark.catalog.dropTempView(view)
+        session.sql(f"INSERT INTO {self.ident} BY NAME SELECT * FROM {view}")
+        session.catalog.dropTempView(view)
+        self._refresh(session)
 
     def write_batch(self, df: DataFrame, batch: str) -> None:
         """Write one batch's rows, replacing whatever an earlier run of the same batch wrote."""
+        session = df.sparkSession
         view = f"_dl_batch_{abs(hash((self.database, self.table, batch)))}"
         df.drop(BATCH_COLUMN).createOrReplaceTempView(view)
         part = f"{quote_identifier(BATCH_COLUMN)} = '{batch.replace(chr(39), chr(39) * 2)}'"
-        self.spark.sql(f"INSERT OVERWRITE {self.ident} PARTITION ({part}) BY NAME SELECT * FROM {view}")
-        self.spark.catalog.dropTempView(view)
+        session.sql(f"INSERT OVERWRITE {self.ident} PARTITION ({part}) BY NAME SELECT * FROM {view}")
+        session.catalog.dropTempView(view)
+        self._refresh(session)
+
+    def _refresh(self, session: SparkSession) -> None:
+        """Drop cached metadata of the table in both the writing and the owning session (a
+        streaming batch runs in a session of its own)."""
+        name = f"{quote_identifier(self.database)}.{quote_identifier(self.table)}"
+        for s in {id(session): session, id(self.spark): self.spark}.values():
+            s.catalog.refreshTable(name)
 
     def read(self) -> DataFrame:
         return self.spark.table(self.ident)

@@ -111,6 +111,8 @@ class ShardStreamReader(DataSourceStreamReader):
         return parts
 
     def read(self, partition: ShardSlice):
+        """The shard's records in (after, upto], in stream order, as Arrow batches."""
+        import pyarrow as pa
         import pyarrow.compute as pc
         import pyarrow.dataset as ds
 
@@ -120,16 +122,19 @@ class ShardStreamReader(DataSourceStreamReader):
             flt = flt & (pc.field("stream_name") == self.stream)
         cols = ["stream_name", "sequence_number", "sub_sequence_number", "partition_key", "arrival_ts", "payload", "_pos"]
         table = dataset.to_table(columns=cols, filter=flt).sort_by("_pos")
-        for r in table.to_pylist():
-            yield (
-                r["stream_name"],
-                partition.shard_id,
-                r["sequence_number"],
-                r["sub_sequence_number"],
-                r["partition_key"],
-                r["arrival_ts"],
-                r["payload"],
-            )
+        shard = pa.array([partition.shard_id] * table.num_rows, pa.string())
+        out = pa.table(
+            {
+                "stream_name": table["stream_name"].cast(pa.string()),
+                "shard_id": shard,
+                "sequence_number": table["sequence_number"].cast(pa.string()),
+                "sub_sequence_number": table["sub_sequence_number"].cast(pa.int64()),
+                "partition_key": table["partition_key"].cast(pa.string()),
+                "arrival_ts": table["arrival_ts"].cast(pa.timestamp("us", tz="UTC")),
+                "payload": table["payload"].cast(pa.binary()),
+            }
+        )
+        yield from out.to_batches()
 
     def commit(self, end: dict) -> None:
         pass
@@ -156,6 +161,13 @@ class ShardStreamSource(DataSource):
 
 def register(spark) -> None:
     """Make the source available to ``spark.readStream.format(SOURCE_NAME)``."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    # The source runs in Python processes Spark starts for planning and reading; shipping
+    # the class by value spares them from needing this package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(ShardStreamSource)
 
 
