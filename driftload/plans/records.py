@@ -150,3 +150,49 @@ def preview(spark: SparkSession, folder: str, rows_per_batch: int = 10) -> DataF
         .filter(F.col("_n") <= rows_per_batch)
         .select("batch_start", decode_utf8(F.col("payload")).alias("text"))
     )
+
+
+# Reference SQL over the input tables (DuckDB dialect) for the jobs above whose result plain
+# SQL states directly; the tests compare the Spark jobs with them.
+SHARD_SKEW_SQL = """
+WITH r AS (SELECT DISTINCT ON (shard_id, sequence_number, sub_sequence_number) * FROM shard_records),
+s AS (SELECT shard_id, stream_name, count(*) AS records, sum(octet_length(payload)) AS payload_bytes
+      FROM r GROUP BY shard_id, stream_name)
+SELECT shard_id, stream_name, records, payload_bytes::BIGINT AS payload_bytes,
+       records / sum(records) OVER (PARTITION BY stream_name) AS share,
+       records / avg(records) OVER (PARTITION BY stream_name) AS over_mean
+FROM s
+"""
+
+HOT_PARTITION_KEYS_SQL = """
+WITH r AS (SELECT DISTINCT ON (shard_id, sequence_number, sub_sequence_number) * FROM shard_records),
+k AS (SELECT stream_name, partition_key, count(*) AS records FROM r GROUP BY ALL),
+t AS (SELECT stream_name, count(*) AS total FROM r GROUP BY ALL),
+ranked AS (SELECT k.*, row_number() OVER (PARTITION BY stream_name ORDER BY records DESC, partition_key) AS rank FROM k)
+SELECT ranked.stream_name, rank::INT AS rank, partition_key, records, records / total AS share
+FROM ranked JOIN t USING (stream_name) WHERE rank <= 10
+"""
+
+REDELIVERED_RECORDS_SQL = """
+SELECT shard_id, sequence_number, sub_sequence_number, count(*) AS copies,
+       count(DISTINCT (stream_name, partition_key, arrival_ts, payload)) = 1 AS same_content
+FROM shard_records GROUP BY shard_id, sequence_number, sub_sequence_number HAVING count(*) > 1
+"""
+
+VALIDATE_ENVELOPE_SQL = """
+WITH r AS (SELECT DISTINCT ON (shard_id, sequence_number, sub_sequence_number) * FROM shard_records),
+rules AS (
+  SELECT shard_id, sequence_number, sub_sequence_number, 'shard_id' AS rule FROM r
+    WHERE NOT regexp_full_match(shard_id, 'shardId-[0-9]{12}')
+  UNION ALL SELECT shard_id, sequence_number, sub_sequence_number, 'sequence_number' FROM r
+    WHERE NOT regexp_full_match(sequence_number, '[0-9]{1,128}')
+  UNION ALL SELECT shard_id, sequence_number, sub_sequence_number, 'sub_sequence_number' FROM r
+    WHERE sub_sequence_number < 0
+  UNION ALL SELECT shard_id, sequence_number, sub_sequence_number, 'partition_key' FROM r
+    WHERE length(partition_key) NOT BETWEEN 1 AND 256
+  UNION ALL SELECT shard_id, sequence_number, sub_sequence_number, 'payload' FROM r
+    WHERE octet_length(payload) NOT BETWEEN 1 AND 1048576
+  UNION ALL SELECT shard_id, sequence_number, sub_sequence_number, 'stream_name' FROM r
+    WHERE length(stream_name) = 0)
+SELECT * FROM rules
+"""
