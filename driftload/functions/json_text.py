@@ -73,16 +73,34 @@ def parse_strict(df: DataFrame, text_col: str, out_col: str = "doc") -> DataFram
     """
     tagged = "_tagged"
     staged = df.withColumn(tagged, tag_fractions(F.col(text_col)))
-    staged = staged.withColumn("_parsed", F.try_parse_json(F.col(tagged)))
-    staged = staged.withColumn("_skel", skeleton(F.col(tagged))).withColumn(
-        "_vskel", skeleton(F.to_json(F.col("_parsed")))
+    staged = staged.withColumn("_parsed", F.try_parse_json(F.col(tagged))).withColumn(
+        "_rendered", F.to_json(F.col("_parsed"))
     )
-    whole = F.col("_skel").rlike(_SKELETON_CHARS) & (_char_bag(F.col("_skel")) == _char_bag(F.col("_vskel")))
-    return staged.withColumn(out_col, F.when(whole, F.col("_parsed"))).drop(
-        tagged, "_parsed", "_skel", "_vskel"
+    return staged.withColumn(out_col, F.when(_whole(F.col(tagged), F.col("_rendered")), F.col("_parsed"))).drop(
+        tagged, "_parsed", "_rendered"
     )
 
 
+def _closers(s: Column) -> Column:
+    return F.length(s) - F.length(F.regexp_replace(s, F.lit(r"[}\]]"), F.lit("")))
+
+
+def _whole(text: Column, rendered: Column) -> Column:
+    """True when nothing but white space follows the parsed value in ``text``.
+
+    Fast path: when the text has no ``\\u`` escape, strings render with exactly the brackets
+    they were written with, so the text ends with the value's closing bracket and holds no
+    more closing brackets than the rendering exactly when nothing trails the value. Otherwise
+    the token skeletons are compared as bags of characters.
+    """
+    last = F.substring(F.rtrim(text, F.lit(" \t\n\r")), -1, 1)
+    fast = (F.instr(text, "\\u") == 0) & last.isin("}", "]")
+    fast_ok = _closers(text) == _closers(rendered)
+    skel, vskel = skeleton(text), skeleton(rendered)
+    slow_ok = skel.rlike(_SKELETON_CHARS) & (_char_bag(skel) == _char_bag(vskel))
+    return rendered.isNotNull() & F.when(fast, fast_ok).otherwise(slow_ok)
+
+
 def _strip_null_members(json: Column) -> Column:
     """Remove ``"key":null`` members from compact JSON, at any depth; array nulls stay."""
     key_null = _STRING_TOKEN + ":null"

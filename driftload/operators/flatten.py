@@ -38,6 +38,35 @@ def column_name_of(path: Column) -> Column:
     return F.array_join(F.transform(path, lambda k: F.replace(k, F.lit("."), F.lit("_"))), "_")
 
 
+def _unroll(rows: DataFrame, keep: list[str], levels: int) -> DataFrame:
+    """Expand descendable objects ``levels`` times in one pipelined pass, no shuffle.
+
+    At each level a row marked ``descend`` that holds an object is replaced by its members
+    (marked ``descend`` in turn); any other row passes through unmarked. Rows still marked
+    afterwards have not been looked at yet.
+    """
+    for _ in range(levels):
+        members = F.when(F.col("descend"), F.try_variant_get(F.col("value"), "$", "map<string,variant>"))
+        kids = F.transform(
+            F.map_entries(members),
+            lambda e: F.struct(
+                F.concat(F.col("path"), F.array(e["key"])).alias("path"),
+                e["value"].alias("value"),
+                F.lit(True).alias("descend"),
+            ),
+        )
+        self_row = F.array(F.struct(F.col("path"), F.col("value"), F.lit(False).alias("descend")))
+        rows = rows.select(*keep, F.explode(F.when(members.isNotNull(), kids).otherwise(self_row)).alias("_r")).select(
+            *keep, "_r.path", "_r.value", "_r.descend"
+        )
+    return rows
+
+
+# Object levels expanded in the pipelined pass; deeper objects are walked by the recursive
+# query, whose first iteration is then usually empty.
+UNROLLED_LEVELS = 3
+
+
 def flatten(attrs: DataFrame, roots: list[str] | None, carry: list[str] | None = None) -> DataFrame:
     """Cells of every event: one row per leaf of the chosen roots and per other attribute.
 
@@ -47,23 +76,26 @@ def flatten(attrs: DataFrame, roots: list[str] | None, carry: list[str] | None =
     ``column_name``, ``from_root`` (whether the cell comes from a chosen root), ``value``
     (VARIANT), ``json`` (its compact rendering), ``kind`` and ``text`` (canonical value text). Null
     leaves and leaves under empty objects give no rows.
+
+    The first levels are expanded in one pipelined pass; a recursive query then walks whatever
+    objects lie deeper, so any depth is reached without knowing it in advance.
     """
     spark = attrs.sparkSession
     allow_deep_recursion(spark)
     carry = carry or []
+    keep = ["event_ref", *carry]
     staged = attrs.select(
-        "event_ref",
-        *carry,
+        *keep,
         F.array(F.col("attribute")).alias("path"),
         "value",
         root_match(F.col("attribute"), roots).alias("descend"),
     )
-    # Only attributes to descend into enter the recursive walk; the rest are cells already.
+    anchor = _unroll(staged, keep, UNROLLED_LEVELS)
     carried = "".join(f"c.`{c}`, " for c in carry)
     walked = spark.sql(
         f"""
         WITH RECURSIVE walk AS (
-          SELECT * FROM {{anchor}} WHERE descend
+          SELECT * FROM {{anchor}}
           UNION ALL
           SELECT c.event_ref, {carried}concat(c.path, array(e.key)) AS path, e.value, true AS descend
           FROM walk c, LATERAL explode(try_variant_get(c.value, '$', 'map<string,variant>')) e
@@ -71,8 +103,8 @@ def flatten(attrs: DataFrame, roots: list[str] | None, carry: list[str] | None =
         )
         SELECT * FROM walk
         """,
-        anchor=staged,
-    ).unionByName(staged.filter(~F.col("descend")))
+        anchor=anchor,
+    )
     rendered = render(walked, "value")
     top_empty = (F.col("json") == "{}") & (F.size("path") == 1)
     cells = rendered.filter(
