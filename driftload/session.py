@@ -66,3 +66,19 @@ def ship_package(spark: SparkSession) -> None:
                     z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
     sc.addPyFile(archive)
     sc._driftload_shipped = True
+
+
+# Most rows a side of a join may have to be broadcast to every task.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def broadcast_if_small(df, limit: int = BROADCAST_ROW_LIMIT):
+    """``df`` marked for broadcast when it has at most ``limit`` rows, else unchanged.
+
+    Used for tables bounded by the number of shards or jobs (checkpoints, settings); the row
+    count is checked rather than assumed, and a larger side falls back to a shuffled join.
+    """
+    from pyspark.sql import functions as F
+
+    n = df.limit(limit + 1).count()
+    return F.broadcast(df) if n <= limit else df

@@ -41,6 +41,8 @@ class LoadSettings:
     metrics_path: str | None = None
     record_key: list[str] = field(default_factory=lambda: list(SHARD_RECORD_KEY))
     carry: list[str] = field(default_factory=list)
+    measure: bool = False
+    """Count records, events and rejects of every batch (extra Spark jobs per batch)."""
 
 
 @dataclass
@@ -86,21 +88,22 @@ class BatchLoader:
             else:
                 self.target.add_variant_columns(new)
             columns = self.target.columns()
-            bad = self._event_rejects(cells, columns)
-            good = cells.join(bad.select("event_ref"), "event_ref", "left_anti")
+            if any(c.data_type != "VARIANT" or not c.nullable for c in columns):
+                bad = self._event_rejects(cells, columns)
+                good = cells.join(bad.select("event_ref"), "event_ref", "left_anti")
+            else:
+                bad, good = None, cells
             self.target.write_batch(to_rows(good, columns, tag), tag)
             rej = self._record_rejects(t, bad)
             if s.quarantine_path:
                 rej.withColumn("batch", F.lit(tag)).write.mode("overwrite").parquet(
                     f"{s.quarantine_path}/batch={tag}"
                 )
-            result = BatchResult(
-                batch=tag,
-                records=records.count(),
-                events=good.select("event_ref").distinct().count(),
-                rejects=rej.count(),
-                new_columns=new,
-            )
+            result = BatchResult(batch=tag, records=-1, events=-1, rejects=-1, new_columns=new)
+            if s.measure or s.metrics_path:
+                result.records = records.count()
+                result.events = good.select("event_ref").distinct().count()
+                result.rejects = rej.count()
             self.results.append(result)
             if s.metrics_path:
                 spark.createDataFrame(
@@ -131,8 +134,10 @@ class BatchLoader:
             )
         return out.dropDuplicates(["event_ref"])
 
-    def _record_rejects(self, t, bad: DataFrame) -> DataFrame:
+    def _record_rejects(self, t, bad: DataFrame | None) -> DataFrame:
         keep = [c for c in self.settings.record_key]
         recs = rejects(t, keep).select("record_ref", F.lit(None).cast("string").alias("event_ref"), "text", "reason")
+        if bad is None:
+            return recs
         ev = bad.join(t.screened.select("record_ref", "text"), "record_ref").select("record_ref", "event_ref", "text", "reason")
         return recs.unionByName(ev)
