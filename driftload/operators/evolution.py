@@ -60,7 +60,7 @@ class CatalogTable:
         self.ident = f"{quote_identifier(database)}.{quote_identifier(table)}"
 
     def exists(self) -> bool:
-        return self.spark.catalog.tableExists(self.table, self.database)
+        return self.spark.catalog.tableExists(self.ident)
 
     def columns(self) -> list[ColumnSpec]:
         """Stored columns in order (lineage columns hidden); no rows are read."""
@@ -68,7 +68,7 @@ class CatalogTable:
             return []
         required = set(json.loads(self._property(_REQUIRED_PROPERTY) or "[]"))
         out = []
-        for c in self.spark.catalog.listColumns(self.table, self.database):
+        for c in self.spark.catalog.listColumns(self.ident):
             if c.name in LINEAGE_COLUMNS:
                 continue
             out.append(ColumnSpec(c.name, SPARK_TYPES.get(c.dataType, c.dataType.upper()), c.name not in required))

@@ -240,3 +240,50 @@ def late_events(spark: SparkSession, folder: str) -> DataFrame:
         "arrival_ts",
         ((F.unix_micros("arrival_ts") - F.unix_micros("event_ts")) / 1e6).alias("lateness_seconds"),
     )
+
+
+def rejoin_on_message_id(cells: DataFrame, key_field: str = KEY_FIELD) -> DataFrame:
+    """The rejoin of flattened leaves to the other attributes by an inner join on the key.
+
+    Left part of an event: its cells not from a root, the key included; right part: its key
+    cell and its root cells. Every pair of events (a, b) with the same key text gives one
+    combined row of a's left cells and b's right cells, so an id held by n events gives n^2
+    combined rows, and events without the key drop out. Rows are returned long: message_id,
+    left_event, right_event, column_name, value. The joins are equi-joins on the key; a key
+    held by many events yields a quadratic result by design.
+    """
+    is_key = (F.size("path") == 1) & (F.col("path")[0] == key_field) & ~F.col("from_root")
+    ids = cells.filter(is_key).select("event_ref", F.col("text").alias("message_id"))
+    left = cells.filter(~F.col("from_root") & ~is_key).join(ids, "event_ref").select(
+        "message_id", F.col("event_ref").alias("left_event"), "column_name", F.col("text").alias("value")
+    )
+    right = cells.filter(F.col("from_root")).join(ids, "event_ref").select(
+        "message_id", F.col("event_ref").alias("right_event"), "column_name", F.col("text").alias("value")
+    )
+    a = ids.withColumnRenamed("event_ref", "left_event")
+    b = ids.withColumnRenamed("event_ref", "right_event")
+    key_rows = a.join(b, "message_id").select(
+        "message_id", "left_event", "right_event", F.lit(key_field).alias("column_name"), F.col("message_id").alias("value")
+    )
+    cols = ["message_id", "left_event", "right_event", "column_name", "value"]
+    return (
+        left.join(b, "message_id").select(*cols)
+        .unionByName(right.join(a, "message_id").select(*cols))
+        .unionByName(key_rows)
+    )
+
+
+def join_on_message_id(spark: SparkSession, folder: str) -> DataFrame:
+    """transform_batch's events rejoined on messageId, with the rejoin's losses and repeats."""
+    return rejoin_on_message_id(shard_batch(spark, folder).cells)
+
+
+def infer_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """The merged schema of every accepted event (``_metadata`` kept), one row per path."""
+    from driftload.operators.schema import infer_event_schema, schema_paths
+    from driftload.session import scratch_folder
+
+    recs = with_text(distinct_records(shard_records(spark, folder)), SHARD_RECORD_KEY)
+    accepted = screen(recs).filter(F.col("reason").isNull()).select("text")
+    schema = infer_event_schema(accepted, scratch_folder(spark, "infer_schema"))
+    return spark.createDataFrame(schema_paths(schema), "path string, data_type string")

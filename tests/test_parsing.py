@@ -118,3 +118,43 @@ def test_odd_tables_match_brute_force(spark, data_dir):
         for ev, path, col, v in cells:
             expected[(ev, col)] = brute.text_of(v)
     assert got == expected
+
+
+def test_schema_merge_rules(spark, tmp_path):
+    from driftload.operators.schema import infer_event_schema, schema_paths
+
+    # Made-up events covering each merge rule.
+    texts = [
+        '{"a":1,"o":{"x":1},"e":{},"n":null,"l":[],"k":1,"p":{"items":[{"q":1}]}}',
+        '{"a":1.5,"o":"s","K":"x","big":123456789012345678901234,"p":{"items":[{"q":2.5,"r":true}]}}',
+    ]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    paths = dict(schema_paths(infer_event_schema(df, str(tmp_path / "texts"))))
+    assert paths["a"] == "double"
+    assert paths["o"] == "string" and "o.x" not in paths
+    assert "e" not in paths
+    assert paths["n"] == "string"
+    assert paths["l"] == "array<string>"
+    assert paths["k"] == "bigint" and paths["K"] == "string"
+    assert paths["big"].startswith("decimal(") and paths["big"].endswith(",0)")
+    assert paths["p.items"] == "array<struct>"
+    assert paths["p.items[].q"] == "double" and paths["p.items[].r"] == "boolean"
+
+
+def test_rejoin_repeats_pairs(spark):
+    from driftload.plans.events import rejoin_on_message_id
+
+    # Made-up events: one id sent twice, one event without an id.
+    recs = _records(spark, [
+        '{"messageId":"m","type":"a","context":{"ip":"1"}}',
+        '{"messageId":"m","type":"b","context":{"ip":"2"}}',
+        '{"type":"c","context":{"ip":"3"}}',
+    ])
+    t = transform(recs, ["context", "properties"], ["_metadata"])
+    rows = rejoin_on_message_id(t.cells).collect()
+    pairs = {(r.left_event, r.right_event) for r in rows}
+    assert pairs == {("r0/0", "r0/0"), ("r0/0", "r1/0"), ("r1/0", "r0/0"), ("r1/0", "r1/0")}
+    combined = {(r.left_event, r.right_event, r.column_name): r.value for r in rows}
+    assert combined[("r0/0", "r1/0", "type")] == "a"
+    assert combined[("r0/0", "r1/0", "context_ip")] == "2"
+    assert len(rows) == 4 * 3
