@@ -197,23 +197,30 @@ def stored_text(c: Column, data_type: str) -> Column:
     return c.cast("string")
 
 
-def to_rows(cells: DataFrame, columns: list[ColumnSpec], batch: str) -> DataFrame:
+def to_rows(cells: DataFrame, columns: list[ColumnSpec], batch: str, events: DataFrame | None = None) -> DataFrame:
     """One row per event with the table's columns, ready to append by name.
 
-    Cells of one event share its record's partition (the name check already partitioned the
-    cells by record), so grouping them into rows adds no further shuffle.
+    ``events`` (``record_ref``, ``event_ref``) lists every event to load, so an event without
+    any non-null attribute still gets its row. Cells of one event share its record's
+    partition (the name check already partitioned the cells by record), so grouping them into
+    rows adds no further shuffle.
     """
     by_upper = {c.name.upper(): c for c in columns}
-    entries = F.map_from_entries(
-        F.collect_list(F.struct("upper_name", F.struct("value", "text", "kind").alias("cell")))
-    )
-    grouped = cells.groupBy("record_ref", "event_ref").agg(entries.alias("_cells"))
+    cell = F.struct("value", "text", "kind").alias("cell")
+    entries = cells.select("record_ref", "event_ref", "upper_name", cell)
+    if events is not None:
+        empty = F.struct(
+            F.lit(None).cast("variant").alias("value"), F.lit(None).cast("string").alias("text"), F.lit(None).cast("string").alias("kind")
+        )
+        entries = entries.unionByName(
+            events.select("record_ref", "event_ref", F.lit(None).cast("string").alias("upper_name"), empty.alias("cell"))
+        )
+    pairs = F.filter(F.collect_list(F.struct("upper_name", "cell")), lambda x: x["upper_name"].isNotNull())
+    grouped = entries.groupBy("record_ref", "event_ref").agg(F.map_from_entries(pairs).alias("_cells"))
     selected = [F.col("event_ref").alias(EVENT_REF_COLUMN), F.lit(batch).alias(BATCH_COLUMN)]
     for upper, spec in by_upper.items():
-        cell = F.element_at(F.col("_cells"), F.lit(upper))
-        selected.append(
-            stored_value(cell["value"], cell["text"], cell["kind"], spec.data_type).alias(spec.name)
-        )
+        c = F.element_at(F.col("_cells"), F.lit(upper))
+        selected.append(stored_value(c["value"], c["text"], c["kind"], spec.data_type).alias(spec.name))
     return grouped.select(*selected)
 
 

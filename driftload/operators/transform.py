@@ -41,6 +41,9 @@ class Transformed:
     ``upper_name``, ``value`` (VARIANT), ``kind``, ``text``, plus carried columns."""
     all_cells: DataFrame
     """Cells of every parsed event, with ``record_collides`` telling which are rejected."""
+    events: DataFrame
+    """Loadable events (``record_ref``, ``event_ref``, carried columns), including events with
+    no non-null attribute, which still load as a row."""
 
 
 def with_text(records: DataFrame, key: list[str], payload_col: str = "payload") -> DataFrame:
@@ -68,7 +71,9 @@ def transform(
     attrs = drop_attributes(attributes(events, keep), drop or [])
     all_cells = mark_collisions(flatten(attrs, roots, keep))
     cells = all_cells.filter(~F.col("record_collides")).drop("record_collides")
-    return Transformed(screened=screened, cells=cells, all_cells=all_cells)
+    colliding = all_cells.filter(F.col("record_collides")).select("record_ref").distinct()
+    loadable = events.select("event_ref", *keep).join(colliding, "record_ref", "left_anti")
+    return Transformed(screened=screened, cells=cells, all_cells=all_cells, events=loadable)
 
 
 def rejects(t: Transformed, keep: list[str] | None = None) -> DataFrame:

@@ -124,11 +124,11 @@ def type_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def column_fill_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Per stream and destination column: events filling it, loadable events, and the rate."""
-    cells = shard_batch(spark, folder).cells
-    filled = cells.groupBy("stream_name", F.col("upper_name").alias("column_name")).agg(
+    t = shard_batch(spark, folder)
+    filled = t.cells.groupBy("stream_name", F.col("upper_name").alias("column_name")).agg(
         F.count_distinct("event_ref").alias("events_with_value")
     )
-    totals = cells.groupBy("stream_name").agg(F.count_distinct("event_ref").alias("events_total"))
+    totals = t.events.groupBy("stream_name").agg(F.count(F.lit(1)).alias("events_total"))
     return filled.join(totals, "stream_name").select(
         "stream_name",
         "column_name",

@@ -102,11 +102,7 @@ def batch_metrics(spark: SparkSession, folder: str) -> DataFrame:
     bstart = interval_start(F.col("arrival_ts"), job.batch_interval_s)
     recs = t.screened.withColumn("batch_start", bstart)
     per_batch = recs.groupBy("batch_start").agg(F.count(F.lit(1)).alias("records"))
-    events = (
-        t.cells.withColumn("batch_start", bstart)
-        .groupBy("batch_start")
-        .agg(F.count_distinct("event_ref").alias("events"))
-    )
+    events = t.events.withColumn("batch_start", bstart).groupBy("batch_start").agg(F.count(F.lit(1)).alias("events"))
     rej = (
         rejects(t, ["arrival_ts"]).withColumn("batch_start", bstart).groupBy("batch_start").agg(
             F.count(F.lit(1)).alias("rejects")

@@ -88,12 +88,14 @@ class BatchLoader:
             else:
                 self.target.add_variant_columns(new)
             columns = self.target.columns()
+            events = t.events
             if any(c.data_type != "VARIANT" or not c.nullable for c in columns):
-                bad = self._event_rejects(cells, columns)
+                bad = self._event_rejects(cells, events, columns)
                 good = cells.join(bad.select("event_ref"), "event_ref", "left_anti")
+                events = events.join(bad.select("event_ref"), "event_ref", "left_anti")
             else:
                 bad, good = None, cells
-            self.target.write_batch(to_rows(good, columns, tag), tag)
+            self.target.write_batch(to_rows(good, columns, tag, events), tag)
             rej = self._record_rejects(t, bad)
             if s.quarantine_path:
                 rej.withColumn("batch", F.lit(tag)).write.mode("overwrite").parquet(
@@ -102,7 +104,7 @@ class BatchLoader:
             result = BatchResult(batch=tag, records=-1, events=-1, rejects=-1, new_columns=new)
             if s.measure or s.metrics_path:
                 result.records = records.count()
-                result.events = good.select("event_ref").distinct().count()
+                result.events = events.count()
                 result.rejects = rej.count()
             self.results.append(result)
             if s.metrics_path:
@@ -114,12 +116,11 @@ class BatchLoader:
         finally:
             cells.unpersist()
 
-    def _event_rejects(self, cells: DataFrame, columns: list[ColumnSpec]) -> DataFrame:
+    def _event_rejects(self, cells: DataFrame, events: DataFrame, columns: list[ColumnSpec]) -> DataFrame:
         """Events the table cannot hold: a required key missing, or a value a typed column
         cannot take."""
-        s = self.settings
         required = [c for c in columns if not c.nullable]
-        events = cells.select("event_ref", "record_ref").distinct()
+        events = events.select("event_ref", "record_ref")
         out = events.limit(0).withColumn("reason", F.lit(None).cast("string"))
         for c in required:
             has = cells.filter(F.col("upper_name") == c.name.upper()).select("event_ref")
