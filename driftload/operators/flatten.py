@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftload.functions.json_text import render
+from driftload.operators.parsing import is_empty_object, is_object
 from driftload.session import allow_deep_recursion
 
 
@@ -105,11 +106,15 @@ def flatten(attrs: DataFrame, roots: list[str] | None, carry: list[str] | None =
         """,
         anchor=anchor,
     )
-    rendered = render(walked, "value")
-    top_empty = (F.col("json") == "{}") & (F.size("path") == 1)
-    cells = rendered.filter(
-        (F.col("kind") != "null") & ~(F.col("descend") & (F.col("kind") == "object")) & ~top_empty
+    # Decide which rows are cells before rendering, with checks that do not render the value:
+    # filters on rendered columns would be copied below the rendering and run it twice.
+    value = F.col("value")
+    keep_row = (
+        ~F.is_variant_null(value)
+        & ~(F.col("descend") & is_object(value))
+        & ~((F.size("path") == 1) & is_empty_object(value))
     )
+    cells = render(walked.filter(keep_row), "value")
     return cells.select(
         "event_ref",
         *carry,

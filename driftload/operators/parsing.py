@@ -53,12 +53,12 @@ def explode_events(screened: DataFrame, ref_col: str = "record_ref") -> DataFram
     A plain object is element 0; an array gives one event per element, by 0-based position.
     """
     doc = F.col("doc")
-    events = F.coalesce(
-        F.try_variant_get(doc, "$", "array<variant>"), F.array(doc)
-    )
-    out = screened.filter(F.col("reason").isNull()).select(
-        "*", F.posexplode(events).alias("element", "event")
+    # Rejects explode a NULL array into no rows. Filtering on ``reason`` instead would let the
+    # optimizer copy the whole parse into the filter and parse every record twice.
+    events = F.when(
+        F.col("reason").isNull(), F.coalesce(F.try_variant_get(doc, "$", "array<variant>"), F.array(doc))
     )
+    out = screened.select("*", F.posexplode(events).alias("element", "event"))
     return out.drop("doc", "reason").withColumn(
         "event_ref", F.concat_ws("/", F.col(ref_col), F.col("element").cast("string"))
     )
@@ -73,13 +73,23 @@ def attributes(events: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return exploded.filter(~F.is_variant_null("value"))
 
 
+def is_empty_object(value: Column) -> Column:
+    """True for ``{}``; decided from the value's members, without rendering it."""
+    return F.coalesce(F.size(F.try_variant_get(value, "$", "map<string,variant>")) == 0, F.lit(False))
+
+
+def is_object(value: Column) -> Column:
+    return F.try_variant_get(value, "$", "map<string,variant>").isNotNull()
+
+
 def attribute_texts(events: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Top-level attributes rendered: ``attribute``, ``value`` (canonical text) and ``kind``.
 
     Attributes holding an empty object are left out, as no column could hold them.
     """
-    r = render(attributes(events, keep), "value")
-    r = r.filter(~((F.col("kind") == "object") & (F.col("json") == "{}")))
+    a = attributes(events, keep)
+    a = a.filter(~is_empty_object(F.col("value")))
+    r = render(a, "value")
     return r.drop("value", "json").withColumnRenamed("text", "value")
 
 

@@ -167,8 +167,13 @@ def dedupe_by_message_id(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def keep_first_per_message(events: DataFrame) -> DataFrame:
-    """Events with ``message_id``: one per non-null id (with ``copies``), all without an id."""
+def keep_first_per_message(events: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """Events with ``message_id``: one per non-null id (with ``copies``), all without an id.
+
+    The kept event is the min of a struct that leads with the ordering keys and carries the
+    output columns, so one partially-aggregated pass decides it, with no join back.
+    """
+    carry = [c for c in (carry or []) if c not in ("event_ref", "arrival_ts", "message_id")]
     order = F.struct(
         F.col("arrival_ts").alias("a"),
         F.col("shard_id").alias("s"),
@@ -176,12 +181,20 @@ def keep_first_per_message(events: DataFrame) -> DataFrame:
         F.col("sub_sequence_number").alias("u"),
         F.col("element").alias("e"),
         F.col("event_ref").alias("r"),
+        *[F.col(c).alias(f"c_{c}") for c in carry],
     )
     with_id = events.filter(F.col("message_id").isNotNull())
     kept = with_id.groupBy("message_id").agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("copies"))
-    kept_refs = kept.select("message_id", F.col("first.r").alias("event_ref"), "copies")
-    chosen = with_id.join(kept_refs, ["message_id", "event_ref"])
-    no_id = events.filter(F.col("message_id").isNull()).withColumn("copies", F.lit(1).cast("bigint"))
+    chosen = kept.select(
+        F.col("first.r").alias("event_ref"),
+        "message_id",
+        F.col("first.a").alias("arrival_ts"),
+        "copies",
+        *[F.col(f"first.c_{c}").alias(c) for c in carry],
+    )
+    no_id = events.filter(F.col("message_id").isNull()).select(
+        "event_ref", "message_id", "arrival_ts", F.lit(1).cast("bigint").alias("copies"), *carry
+    )
     return chosen.unionByName(no_id)
 
 

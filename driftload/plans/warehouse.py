@@ -244,7 +244,7 @@ def new_messages(spark: SparkSession, folder: str, destination: DataFrame) -> Da
     evs = event_attribute_values(
         explode_events(screen(with_text(after, SHARD_RECORD_KEY))), [KEY_FIELD, "type", "userId", "timestamp"]
     ).withColumnRenamed(KEY_FIELD, "message_id")
-    kept = keep_first_per_message(evs.filter(F.col("message_id").isNotNull()))
+    kept = keep_first_per_message(evs.filter(F.col("message_id").isNotNull()), ["type", "userId", "timestamp"])
     known = destination.select("message_id").distinct()
     return kept.join(known, "message_id", "left_anti").select(
         "message_id",
