@@ -54,12 +54,18 @@ def column_order(cells: DataFrame, key_field: str = "messageId", by: list[str] |
     is the batch's schema, so the ranking runs over at most one row per column.
     """
     by = by or []
+    keyed = cells.select(*by, "column_name", order_key(key_field).alias("k"))
+    cols = keyed.groupBy(*by, "column_name").agg(F.min("k").alias("k"))
+    w = Window.partitionBy(*by).orderBy("k", "column_name")
+    return cols.withColumn("position", F.row_number().over(w).cast("int")).drop("k")
+
+
+def order_key(key_field: str = "messageId"):
+    """Sort key of a cell's column in the batch order: (0 for the key, 1 for attributes that
+    are not roots, 2 for root leaves; then the path, keys compared by code point)."""
     group = (
         F.when((F.size("path") == 1) & (F.col("path")[0] == key_field) & ~F.col("from_root"), F.lit(0))
         .when(~F.col("from_root"), F.lit(1))
         .otherwise(F.lit(2))
     )
-    keyed = cells.select(*by, "column_name", F.struct(group.alias("g"), F.col("path").alias("p")).alias("k"))
-    cols = keyed.groupBy(*by, "column_name").agg(F.min("k").alias("k"))
-    w = Window.partitionBy(*by).orderBy("k", "column_name")
-    return cols.withColumn("position", F.row_number().over(w).cast("int")).drop("k")
+    return F.struct(group.alias("g"), F.col("path").alias("p"))

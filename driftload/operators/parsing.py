@@ -19,6 +19,18 @@ REJECT_NOT_OBJECT = "not_object"
 REJECT_NAME_COLLISION = "name_collision"
 
 
+def keep_where(df: DataFrame, condition: Column) -> DataFrame:
+    """Rows of ``df`` where ``condition`` holds, without copying expensive columns into a filter.
+
+    A plain filter on a computed column (such as a record's reject reason) is moved below the
+    projection that computes it, with the column's whole expression copied into the filter, so
+    the parse would run twice. Exploding a one-element array for kept rows (and NULL for the
+    others) keeps the condition on the computed column.
+    """
+    marker = "_keep_where"
+    return df.select("*", F.explode(F.when(condition, F.array(F.lit(True)))).alias(marker)).drop(marker)
+
+
 def record_ref(*parts: str) -> Column:
     """A record's identity as one text, its identifying columns joined by '/'."""
     return F.concat_ws("/", *[F.col(p).cast("string") for p in parts])

@@ -20,6 +20,7 @@ from driftload.operators.parsing import (
     attributes,
     drop_attributes,
     explode_events,
+    keep_where,
     record_ref,
     screen,
 )
@@ -79,7 +80,7 @@ def transform(
 def rejects(t: Transformed, keep: list[str] | None = None) -> DataFrame:
     """Records that are not loaded, with ``reason``: screening rejects plus name collisions."""
     keep = keep or []
-    screened = t.screened.filter(F.col("reason").isNotNull()).select("record_ref", *keep, "text", "reason")
+    screened = keep_where(t.screened, F.col("reason").isNotNull()).select("record_ref", *keep, "text", "reason")
     colliding = (
         t.all_cells.filter(F.col("record_collides")).select("record_ref").distinct()
         .join(t.screened.select("record_ref", *keep, "text"), "record_ref")

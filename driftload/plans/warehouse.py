@@ -71,10 +71,24 @@ def schema_evolution_history(spark: SparkSession, folder: str, job_id: int = 1)
 
 
 def _additions(spark: SparkSession, cells: DataFrame, start: list[ColumnSpec]) -> DataFrame:
-    first = cells.groupBy("upper_name").agg(F.min("batch_start").alias("batch_start"))
-    in_first = cells.join(first, ["upper_name", "batch_start"])
-    added = diff_against(in_first, start, by=["batch_start"])
-    return added.select("batch_start", "column_name", "position")
+    """Columns each batch adds: a name is added by the first batch holding it, unless the
+    table started with it; within a batch, additions follow the batch's column order.
+
+    One aggregation over the cells gives each (batch, name) its order key; everything after
+    works on that table, which has at most one row per batch and column.
+    """
+    from driftload.operators.names import order_key
+
+    per = cells.groupBy("batch_start", "upper_name").agg(F.min(order_key()).alias("k"))
+    first = per.groupBy("upper_name").agg(F.min("batch_start").alias("batch_start"))
+    present = _table_names_frame(spark, start)
+    added = per.join(first, ["upper_name", "batch_start"]).join(present, "upper_name", "left_anti")
+    w = Window.partitionBy("batch_start").orderBy("k", "upper_name")
+    return added.select(
+        "batch_start",
+        F.col("upper_name").alias("column_name"),
+        F.row_number().over(w).cast("int").alias("position"),
+    )
 
 
 def final_table_schema(spark: SparkSession, folder: str) -> DataFrame:

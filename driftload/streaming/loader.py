@@ -11,6 +11,7 @@ from __future__ import annotations
 import time
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,7 +74,11 @@ class BatchLoader:
         spark = batch.sparkSession
         records = with_text(batch.dropDuplicates(s.record_key), s.record_key)
         t = transform(records, s.roots, [s.drop_field] if s.drop_field else [], carry=s.carry)
-        cells = t.cells.persist()
+        # The batch is parsed once and flattened once: the parsed records and the cells feed
+        # the schema change, the rows, the rejects and the counts.
+        t.screened.persist(StorageLevel.MEMORY_AND_DISK)
+        t.all_cells.persist(StorageLevel.MEMORY_AND_DISK)
+        cells = t.cells
         try:
             names = batch_columns(cells)
             existing = self.target.columns()
@@ -114,7 +119,8 @@ class BatchLoader:
                 ).write.mode("overwrite").parquet(f"{s.metrics_path}/batch={tag}")
             return result
         finally:
-            cells.unpersist()
+            t.all_cells.unpersist()
+            t.screened.unpersist()
 
     def _event_rejects(self, cells: DataFrame, events: DataFrame, columns: list[ColumnSpec]) -> DataFrame:
         """Events the table cannot hold: a required key missing, or a value a typed column
