@@ -157,15 +157,33 @@ def diff_names(batch_names: list[str], table_columns: list[ColumnSpec]) -> list[
     return out
 
 
-def batch_columns(cells: DataFrame) -> list[str]:
+def batch_columns(cells: DataFrame, interval_s: int | None = None) -> list[str]:
     """The batch's destination column names (upper case) in the batch's column order.
 
-    This is the batch's schema: one entry per column, gathered to plan the schema change.
+    With ``interval_s`` (and an ``arrival_ts`` on the cells) names are ordered by the first
+    arrival interval holding them, then by the column order within that interval, so columns
+    are added in the same order whether the stream is cut into fine or coarse batches. This is
+    the batch's schema: one entry per column, gathered to plan the schema change.
     """
+    from driftload.operators.names import order_key
+
+    if interval_s and "arrival_ts" in cells.columns:
+        micros = F.unix_micros("arrival_ts")
+        step = interval_s * 1_000_000
+        per = cells.groupBy((micros - F.pmod(micros, F.lit(step))).alias("_slot"), "upper_name").agg(
+            F.min(order_key()).alias("k")
+        )
+        first = per.groupBy("upper_name").agg(F.min(F.struct("_slot", "k")).alias("f"))
+        rows = first.select("upper_name", "f").collect()
+        return [r.upper_name for r in sorted(rows, key=lambda r: (r.f["_slot"], _key_tuple(r.f["k"]), r.upper_name))]
     order = column_order(cells.withColumnRenamed("column_name", "_case_name").withColumnRenamed("upper_name", "column_name"))
     return [r.column_name for r in order.orderBy("position").select("column_name").collect()]
 
 
+def _key_tuple(k) -> tuple:
+    return (k["g"], [p.encode("utf-8") for p in k["p"]])
+
+
 # Strings a FLOAT or NUMBER(38,0) column accepts.
 DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
 INTEGER_TEXT = r"^-?[0-9]+\z"

@@ -42,6 +42,8 @@ class LoadSettings:
     metrics_path: str | None = None
     record_key: list[str] = field(default_factory=lambda: list(SHARD_RECORD_KEY))
     carry: list[str] = field(default_factory=list)
+    order_interval_s: int | None = None
+    """Arrival interval (seconds) by which new columns are ordered; see ``batch_columns``."""
     measure: bool = False
     """Count records, events and rejects of every batch (extra Spark jobs per batch)."""
 
@@ -73,14 +75,17 @@ class BatchLoader:
             return None
         spark = batch.sparkSession
         records = with_text(batch.dropDuplicates(s.record_key), s.record_key)
-        t = transform(records, s.roots, [s.drop_field] if s.drop_field else [], carry=s.carry)
+        carry = list(s.carry)
+        if s.order_interval_s and "arrival_ts" in records.columns and "arrival_ts" not in carry:
+            carry.append("arrival_ts")
+        t = transform(records, s.roots, [s.drop_field] if s.drop_field else [], carry=carry)
         # The batch is parsed once and flattened once: the parsed records and the cells feed
         # the schema change, the rows, the rejects and the counts.
         t.screened.persist(StorageLevel.MEMORY_AND_DISK)
         t.all_cells.persist(StorageLevel.MEMORY_AND_DISK)
         cells = t.cells
         try:
-            names = batch_columns(cells)
+            names = batch_columns(cells, s.order_interval_s)
             existing = self.target.columns()
             new = diff_names(names, existing)
             if s.max_new_columns is not None and len(new) > s.max_new_columns:
