@@ -9,6 +9,7 @@ Schema changes are recomputed from the table each time, so repeating them adds n
 from __future__ import annotations
 
 import time
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -107,9 +108,12 @@ class BatchLoader:
                 bad, good = None, cells
             self.target.write_batch(to_rows(good, columns, tag, events), tag)
             rej = self._record_rejects(t, bad)
+            attempt = uuid.uuid4().hex[:12]
             if s.quarantine_path:
-                rej.withColumn("batch", F.lit(tag)).write.mode("overwrite").parquet(
-                    f"{s.quarantine_path}/batch={tag}"
+                # Each attempt of a batch writes a folder of its own; nothing is ever removed,
+                # and readers take the distinct rows of a batch.
+                rej.withColumn("batch", F.lit(tag)).write.mode("errorifexists").parquet(
+                    f"{s.quarantine_path}/batch={tag}/attempt={attempt}"
                 )
             result = BatchResult(batch=tag, records=-1, events=-1, rejects=-1, new_columns=new)
             if s.measure or s.metrics_path:
@@ -121,7 +125,7 @@ class BatchLoader:
                 spark.createDataFrame(
                     [(tag, result.records, result.events, result.rejects, len(new), time.time())],
                     "batch string, records bigint, events bigint, rejects bigint, new_columns bigint, at double",
-                ).write.mode("overwrite").parquet(f"{s.metrics_path}/batch={tag}")
+                ).write.mode("errorifexists").parquet(f"{s.metrics_path}/batch={tag}/attempt={attempt}")
             return result
         finally:
             t.all_cells.unpersist()
