@@ -48,7 +48,8 @@ def screen(records: DataFrame, text_col: str = "text") -> DataFrame:
     all_objects = (F.size(elems) > 0) & F.forall(
         elems, lambda e: F.substring(F.to_json(e), 1, 1) == "{"
     )
-    blank = F.trim(text, F.lit(" \t\n\r\f\u000b")) == ""
+    # White space as Unicode defines it, plus the ASCII separators U+001C to U+001F.
+    blank = text.rlike(r"(?U)^[\s\x1c-\x1f]*\z")
     return parsed.withColumn(
         "reason",
         F.when(text.isNull() | blank, F.lit(REJECT_EMPTY))
