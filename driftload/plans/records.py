@@ -152,7 +152,7 @@ def preview(spark: SparkSession, folder: str, rows_per_batch: int = 10) -> DataF
     )
 
 
-# Reference SQL over the input tables (DuckDB dialect) for the jobs above whose result plain
+# Expected-result SQL over the input tables (DuckDB dialect) for the jobs above whose result plain
 # SQL states directly; the tests compare the Spark jobs with them.
 SHARD_SKEW_SQL = """
 WITH r AS (SELECT DISTINCT ON (shard_id, sequence_number, sub_sequence_number) * FROM shard_records),
