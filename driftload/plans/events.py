@@ -112,10 +112,14 @@ def to_variant_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def type_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Destination columns whose values arrive with more than one JSON type, per stream."""
+    """Destination columns whose values arrive with more than one JSON type, per stream.
+
+    Loadable events reach each upper-case name by one path only (collisions are rejected), so
+    counting cells per column counts events.
+    """
     cells = shard_batch(spark, folder).cells
     per = cells.groupBy("stream_name", F.col("upper_name").alias("column_name")).agg(
-        F.array_sort(F.collect_set("kind")).alias("kinds"), F.count_distinct("event_ref").alias("events")
+        F.array_sort(F.collect_set("kind")).alias("kinds"), F.count(F.lit(1)).alias("events")
     )
     return per.filter(F.size("kinds") > 1).select(
         "stream_name", "column_name", F.array_join("kinds", ",").alias("json_types"), "events"
@@ -126,7 +130,7 @@ def column_fill_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Per stream and destination column: events filling it, loadable events, and the rate."""
     t = shard_batch(spark, folder)
     filled = t.cells.groupBy("stream_name", F.col("upper_name").alias("column_name")).agg(
-        F.count_distinct("event_ref").alias("events_with_value")
+        F.count(F.lit(1)).alias("events_with_value")
     )
     totals = t.events.groupBy("stream_name").agg(F.count(F.lit(1)).alias("events_total"))
     return filled.join(totals, "stream_name").select(
@@ -144,7 +148,7 @@ def schema_drift_timeline(spark: SparkSession, folder: str) -> DataFrame:
     return cells.groupBy("stream_name", F.col("upper_name").alias("column_name")).agg(
         F.min("arrival_ts").alias("first_arrival"),
         F.max("arrival_ts").alias("last_arrival"),
-        F.count_distinct("event_ref").alias("events"),
+        F.count(F.lit(1)).alias("events"),
     )
 
 
