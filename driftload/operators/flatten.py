@@ -68,7 +68,9 @@ def _unroll(rows: DataFrame, keep: list[str], levels: int) -> DataFrame:
 UNROLLED_LEVELS = 3
 
 
-def flatten(attrs: DataFrame, roots: list[str] | None, carry: list[str] | None = None) -> DataFrame:
+def flatten(
+    attrs: DataFrame, roots: list[str] | None, carry: list[str] | None = None, rendered: bool = True
+) -> DataFrame:
     """Cells of every event: one row per leaf of the chosen roots and per other attribute.
 
     ``attrs`` has one row per event and top-level attribute (``event_ref``, ``attribute``,
@@ -78,6 +80,9 @@ def flatten(attrs: DataFrame, roots: list[str] | None, carry: list[str] | None =
     (VARIANT), ``json`` (its compact rendering), ``kind`` and ``text`` (canonical value text). Null
     leaves and leaves under empty objects give no rows.
 
+    With ``rendered=False`` the ``json``, ``kind`` and ``text`` columns are left for the caller
+    to add (see ``render``), for example after a shuffle that need not carry them.
+
     The first levels are expanded in one pipelined pass; a recursive query then walks whatever
     objects lie deeper, so any depth is reached without knowing it in advance.
     """
@@ -114,15 +119,12 @@ def flatten(attrs: DataFrame, roots: list[str] | None, carry: list[str] | None =
         & ~(F.col("descend") & is_object(value))
         & ~((F.size("path") == 1) & is_empty_object(value))
     )
-    cells = render(walked.filter(keep_row), "value")
-    return cells.select(
+    cells = walked.filter(keep_row).select(
         "event_ref",
         *carry,
         "path",
         column_name_of(F.col("path")).alias("column_name"),
         root_match(F.col("path")[0], roots).alias("from_root"),
         "value",
-        "json",
-        "kind",
-        "text",
     )
+    return render(cells, "value") if rendered else cells

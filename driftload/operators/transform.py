@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftload.functions.json_text import render
 from driftload.functions.payload import decode_utf8
 from driftload.operators.flatten import flatten
 from driftload.operators.names import mark_collisions
@@ -70,7 +71,8 @@ def transform(
     screened = screen(records)
     events = explode_events(screened)
     attrs = drop_attributes(attributes(events, keep), drop or [])
-    all_cells = mark_collisions(flatten(attrs, roots, keep))
+    # The name check shuffles the cells by record; rendering after it keeps the shuffle narrow.
+    all_cells = render(mark_collisions(flatten(attrs, roots, keep, rendered=False)), "value")
     cells = all_cells.filter(~F.col("record_collides")).drop("record_collides")
     colliding = all_cells.filter(F.col("record_collides")).select("record_ref").distinct()
     loadable = events.select("event_ref", *keep).join(colliding, "record_ref", "left_anti")
