@@ -10,12 +10,9 @@ from driftload.operators.flatten import flatten
 from driftload.operators.names import collisions, column_order
 from driftload.operators.parsing import attribute_texts, attributes, drop_attributes, explode_events, screen
 from driftload.operators.transform import SHARD_RECORD_KEY, rejects, with_text
-from driftload.plans.common import DEFAULT_ROOTS, DROP_FIELD, KEY_FIELD, cells_long, job_config, shard_batch
+from driftload.plans.common import DROP_FIELD, KEY_FIELD, cells_long, job_config, shard_batch
 from driftload.sources.tables import distinct_records, sequence_key, shard_records
 
-EVENT_CARRY = ["stream_name", "arrival_ts", *SHARD_RECORD_KEY]
-
-
 def shard_events(spark: SparkSession, folder: str, stream: str | None = None) -> DataFrame:
     """Every event of every accepted distinct record, with the record's columns and ``element``."""
     recs = with_text(distinct_records(shard_records(spark, folder, stream)), SHARD_RECORD_KEY)

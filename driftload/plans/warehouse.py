@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from driftload.operators.evolution import ColumnSpec, conversion_failures
 from driftload.operators.names import column_order
-from driftload.operators.transform import ARCHIVE_LINE_KEY, SHARD_RECORD_KEY, rejects, transform
+from driftload.operators.transform import SHARD_RECORD_KEY, rejects, transform
 from driftload.plans.checkpoints import checkpoints_of, records_after, records_up_to
 from driftload.plans.common import KEY_FIELD, interval_start, job_config, job_configs, shard_batch
-from driftload.plans.events import event_attribute_values, keep_first_per_message, shard_events
+from driftload.plans.events import event_attribute_values, keep_first_per_message
 from driftload.sources.files import archive_payloads
 from driftload.sources.tables import distinct_records, read_named, shard_records
 from driftload.operators.parsing import explode_events, screen

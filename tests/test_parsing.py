@@ -4,9 +4,9 @@ from pyspark.sql import functions as F
 
 import brute
 from driftload.functions.payload import decode_utf8
-from driftload.operators.flatten import flatten, parse_roots
+from driftload.operators.flatten import parse_roots
 from driftload.operators.names import collisions
-from driftload.operators.parsing import attribute_texts, attributes, explode_events, screen
+from driftload.operators.parsing import attribute_texts, explode_events, screen
 from driftload.operators.transform import rejects, transform
 
 # Payloads made up for the test, each exercising one screening rule.

@@ -2,7 +2,6 @@
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from driftload.plans import checkpoints, records
 from driftload.plans.destination import DEDUPE_DESTINATION_SQL, first_load_per_message
