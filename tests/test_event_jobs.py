@@ -115,3 +115,37 @@ def test_payload_size_quantiles(spark, data_dir):
         assert r.max_bytes == max(xs)
         for p, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             assert rank(xs, p - 0.01) <= v <= rank(xs, min(1.0, p + 0.01))
+
+
+def test_cross_source_check(spark, data_dir):
+    from driftload.plans.warehouse import cross_source_check
+
+    folder = f"{data_dir}/odd"
+
+    def cells(texts):
+        out = {}
+        for t in texts:
+            reason, evs = brute.parse(t)
+            if reason:
+                continue
+            for ev in evs:
+                cs = list(brute.flatten_event(ev, ["context", "properties"]))
+                names = defaultdict(set)
+                for p, v in cs:
+                    names[brute.column_name(p).upper()].add(tuple(p))
+                if any(len(x) > 1 for x in names.values()):
+                    continue
+                mid = brute.text_of(ev.get("messageId"))
+                if mid is not None:
+                    out.setdefault(mid, set()).update((brute.column_name(p).upper(), brute.text_of(v)) for p, v in cs)
+        return out
+
+    recs = spark.read.parquet(f"{folder}/shard_records.parquet").filter("stream_name = 'web-events'").collect()
+    lines = spark.read.parquet(f"{folder}/archive_lines.parquet").collect()
+    s = cells(brute.decode(bytes(r.payload)) for r in recs)
+    a = cells(r.line[:-1] if r.line.endswith("\r") else r.line for r in lines)
+    expected = set()
+    for m in set(s) & set(a):
+        expected |= {("stream_only", m, c, v) for c, v in s[m] - a[m]}
+        expected |= {("archive_only", m, c, v) for c, v in a[m] - s[m]}
+    assert {tuple(r) for r in cross_source_check(spark, folder).collect()} == expected
