@@ -42,29 +42,50 @@ class ShardSlice(InputPartition):
     upto: str
 
 
+def _filesystem(path: str):
+    """The pyarrow filesystem and in-filesystem path of a folder given as a path or URI, so the
+    source reads local folders, HDFS and object stores alike."""
+    from pyarrow import fs
+
+    if "://" not in path:
+        path = "file://" + os.path.abspath(path[len("file:"):] if path.startswith("file:") else path)
+    return fs.FileSystem.from_uri(path)
+
+
 def _shard_dirs(path: str) -> dict[str, str]:
+    from pyarrow import fs
+
+    filesystem, root = _filesystem(path)
+    info = filesystem.get_file_info(root)
+    if info.type != fs.FileType.Directory:
+        return {}
     out = {}
-    if not os.path.isdir(path):
-        return out
-    for name in sorted(os.listdir(path)):
-        if name.startswith("shard_id="):
-            out[name[len("shard_id=") :]] = os.path.join(path, name)
+    for entry in sorted(filesystem.get_file_info(fs.FileSelector(root)), key=lambda e: e.path):
+        name = entry.base_name
+        if entry.type == fs.FileType.Directory and name.startswith("shard_id="):
+            out[name[len("shard_id="):]] = entry.path
     return out
 
 
-def _files(folder: str) -> list[str]:
+def _files(path: str, folder: str) -> list[str]:
+    from pyarrow import fs
+
+    filesystem, _ = _filesystem(path)
+    entries = filesystem.get_file_info(fs.FileSelector(folder))
     return sorted(
-        os.path.join(folder, f) for f in os.listdir(folder) if f.endswith(".parquet") and not f.startswith(".")
+        e.path for e in entries if e.type == fs.FileType.File and e.base_name.endswith(".parquet") and not e.base_name.startswith(".")
     )
 
 
-def _last_position(files: list[str]) -> str:
+def _last_position(path: str, files: list[str]) -> str:
     """Greatest record position in the files, from Parquet column statistics only."""
     import pyarrow.parquet as pq
 
+    filesystem, _ = _filesystem(path)
     best = BEFORE_FIRST
     for f in files:
-        meta = pq.ParquetFile(f).metadata
+        with filesystem.open_input_file(f) as fh:
+            meta = pq.ParquetFile(fh).metadata
         idx = meta.schema.to_arrow_schema().get_field_index("_pos")
         for rg in range(meta.num_row_groups):
             st = meta.row_group(rg).column(idx).statistics
@@ -90,13 +111,15 @@ class ShardStreamReader(DataSourceStreamReader):
                 seq, sub = self.start_after[shard]
                 out[shard] = position(seq, int(sub))
             elif self.start == "LATEST":
-                out[shard] = _last_position(_files(folder))
+                out[shard] = _last_position(self.path, _files(self.path, folder))
             else:
                 out[shard] = BEFORE_FIRST
         return out
 
     def latestOffset(self) -> dict:
-        return {shard: _last_position(_files(folder)) for shard, folder in self._shards().items()}
+        return {
+            shard: _last_position(self.path, _files(self.path, folder)) for shard, folder in self._shards().items()
+        }
 
     def partitions(self, start: dict, end: dict):
         shards = self._shards()
@@ -107,7 +130,7 @@ class ShardStreamReader(DataSourceStreamReader):
                 seq, sub = self.start_after[shard]
                 after = position(seq, int(sub))
             if upto > after and shard in shards:
-                parts.append(ShardSlice(shard, _files(shards[shard]), after, upto))
+                parts.append(ShardSlice(shard, _files(self.path, shards[shard]), after, upto))
         return parts
 
     def read(self, partition: ShardSlice):
@@ -116,7 +139,8 @@ class ShardStreamReader(DataSourceStreamReader):
         import pyarrow.compute as pc
         import pyarrow.dataset as ds
 
-        dataset = ds.dataset(partition.files, format="parquet")
+        filesystem, _ = _filesystem(self.path)
+        dataset = ds.dataset(partition.files, format="parquet", filesystem=filesystem)
         flt = (pc.field("_pos") > partition.after) & (pc.field("_pos") <= partition.upto)
         if self.stream:
             flt = flt & (pc.field("stream_name") == self.stream)
