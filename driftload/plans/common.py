@@ -35,9 +35,16 @@ class JobConfig:
     drop_field: str
 
 
+_CONFIG_CACHE: dict[tuple[int, str], list] = {}
+
+
 def job_configs(spark: SparkSession, folder: str) -> list[JobConfig]:
-    """All configured jobs. The configuration table holds one small row per job."""
-    rows = read_named(spark, folder, "job_configs").orderBy("job_id").collect()
+    """All configured jobs. The configuration table holds one small row per job; it is read
+    once per session and folder."""
+    key = (id(spark), folder)
+    if key not in _CONFIG_CACHE:
+        _CONFIG_CACHE[key] = read_named(spark, folder, "job_configs").orderBy("job_id").collect()
+    rows = _CONFIG_CACHE[key]
     return [
         JobConfig(
             job_id=r.job_id,
