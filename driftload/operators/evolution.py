@@ -40,6 +40,8 @@ _REQUIRED_PROPERTY = "driftload.required_columns"
 
 @dataclass(frozen=True)
 class ColumnSpec:
+    """A destination column: name as stored, warehouse type name and nullability."""
+
     name: str
     data_type: str = "VARIANT"
     nullable: bool = True

@@ -92,6 +92,7 @@ def is_empty_object(value: Column) -> Column:
 
 
 def is_object(value: Column) -> Column:
+    """True when the VARIANT value is a JSON object."""
     return F.try_variant_get(value, "$", "map<string,variant>").isNotNull()
 
 

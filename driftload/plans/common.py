@@ -64,6 +64,7 @@ def job_configs(spark: SparkSession, folder: str) -> list[JobConfig]:
 
 
 def job_config(spark: SparkSession, folder: str, job_id: int) -> JobConfig:
+    """The settings of one job, by id."""
     for j in job_configs(spark, folder):
         if j.job_id == job_id:
             return j
@@ -95,6 +96,7 @@ def interval_start(ts, seconds: int):
 
 
 def seq_key(col: str = "sequence_number"):
+    """A sequence-number column padded so that text order is integer order."""
     return sequence_key(F.col(col))
 
 

@@ -36,6 +36,8 @@ def position(sequence_number: str, sub_sequence_number: int) -> str:
 
 @dataclass
 class ShardSlice(InputPartition):
+    """One shard's records of one micro-batch: positions in (after, upto] of these files."""
+
     shard_id: str
     files: list
     after: str
@@ -95,6 +97,8 @@ def _last_position(path: str, files: list[str]) -> str:
 
 
 class ShardStreamReader(DataSourceStreamReader):
+    """Per-shard offsets over the recorded stream; one read partition per shard and batch."""
+
     def __init__(self, options: dict):
         self.path = options["path"]
         self.stream = options.get("stream")

@@ -51,6 +51,8 @@ class LoadSettings:
 
 @dataclass
 class BatchResult:
+    """What one loaded batch did (counts are -1 unless measured)."""
+
     batch: str
     records: int
     events: int
