@@ -158,3 +158,16 @@ def test_rejoin_repeats_pairs(spark):
     assert combined[("r0/0", "r1/0", "type")] == "a"
     assert combined[("r0/0", "r1/0", "context_ip")] == "2"
     assert len(rows) == 4 * 3
+
+
+def test_value_json_of_strings(spark):
+    import json
+
+    from driftload.functions.json_text import json_of_json
+
+    # Made-up strings with characters JSON must escape, and some it must keep.
+    values = ['plain', 'q"uote', "back\\slash", "line\nbreak\ttab", "naïve ☕", "<&'/>"]
+    recs = _records(spark, [json.dumps({"s": v}) for v in values])
+    t = transform(recs, None, [])
+    got = {r.event_ref: r.j for r in t.cells.select("event_ref", json_of_json(F.col("json"), F.col("kind")).alias("j")).collect()}
+    assert got == {f"r{i}/0": json.dumps(v, ensure_ascii=False) for i, v in enumerate(values)}
