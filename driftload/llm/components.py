@@ -1,0 +1,33 @@
+"""Connected components of a graph given as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from driftload.llm.storage import written
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``(node, root)`` for every node of the links ``(a, b)``: the smallest node it is connected with.
+
+    Alternates two steps until nothing changes: every node hands its larger neighbours to its
+    smallest neighbour, then its smaller ones. A path of n nodes takes about log2(n) rounds. The links of a
+    round go through a written table. Minima are combined before rows are shuffled, and joins on a node with many
+    links are ordinary equi-joins, which adaptive execution splits.
+    """
+    now = written(
+        links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct(), "links"
+    )
+    before = None
+    while True:
+        size = now.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(20,0)"))).first()
+        if size == before or size[0] == 0:
+            return now
+        before = size
+        both = now.unionByName(now.select(F.col("root").alias("node"), F.col("node").alias("root")))
+        least = both.groupBy("node").agg(F.min("root").alias("least")).select("node", F.least("node", "least").alias("least"))
+        larger = both.where("root > node").join(least, "node").select(F.col("root").alias("node"), F.col("least").alias("root")).distinct()
+        least = larger.groupBy("node").agg(F.min("root").alias("least"))
+        smaller = larger.join(least, "node").select(F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root")).alias("node"), F.col("least").alias("root"))
+        now = written(smaller.distinct(), "links")
