@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 
@@ -16,10 +14,12 @@ PIECE_BYTES = 1 << 21
 _upper = {c: c + 32 for c in range(0x41, 0x5B)}
 
 
-def byte_table(separators: Iterator[int] | range | list[int]) -> bytes:
-    """A 256-byte translation table: A-Z to a-z, and each separator to the zero byte."""
-    gaps = set(separators) | {0}
-    return bytes(0 if b in gaps else _upper.get(b, b) for b in range(256))
+def byte_table(separators: list[int]) -> bytes:
+    """A 256-byte translation table: A-Z to a-z, and each separator to the zero byte.
+
+    A zero byte that is no separator becomes 0xFF, which UTF-8 text never holds.
+    """
+    return bytes(0 if b in separators else _upper.get(b, b or 0xFF) for b in range(256))
 
 
 #: Words are runs of anything but ASCII white space.
