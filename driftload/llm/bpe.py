@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from driftload.llm.storage import written
+from driftload.llm.text import slices
 
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # Characters below this are split here; texts with others are split by the tokenizer itself.
@@ -216,7 +217,7 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         piece = shared.value.__getitem__
-        for batch in batches:
+        for batch in slices(batches, at):
             texts = [" ".join(map(piece, np.frombuffer(t.as_py() or b"", np.uint32).tolist())) for t in batch.column(at)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftload.llm.storage import written
-from driftload.llm.text import ALPHANUMERIC, combine, plain_words, text_bytes, word_hashes
+from driftload.llm.text import ALPHANUMERIC, combine, plain_words, slices, text_bytes, word_hashes
 
 # Bits of a screening bitmap (8 MiB).
 SCREEN_BITS = 1 << 26
@@ -114,7 +114,7 @@ def contained_items(
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketches, everything = masks.value
-        for batch in batches:
+        for batch in slices(batches, 1):
             words, bounds = word_hashes(*text_bytes(batch.column(1)), ALPHANUMERIC)
             ids, shingles, sketched = [], [], []
             split: dict[int, list[bytes]] = {}

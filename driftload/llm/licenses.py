@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftload.llm.text import ALPHANUMERIC, plain_words, text_bytes, word_hashes
+from driftload.llm.text import ALPHANUMERIC, plain_words, slices, text_bytes, word_hashes
 
 #: Label of each phrase whose mention is reported wherever it stands.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -64,7 +64,7 @@ def corpus_counts(texts: DataFrame, words: list[bytes]) -> dict[bytes, int]:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(known), np.int64)
-        for batch in batches:
+        for batch in slices(batches, 0):
             found = word_hashes(*text_bytes(batch.column(0)), ALPHANUMERIC)[0]
             at = np.minimum(np.searchsorted(known, found), len(known) - 1)
             total += np.bincount(at[known[at] == found], minlength=len(known))
@@ -129,7 +129,7 @@ def scan(docs: DataFrame, notices: list[tuple[str, str]], phrases: dict[str, str
         return len(places), min(places, default=None), max(places, default=None), ",".join(sorted(base)), ",".join(sorted(labels)), score
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 1):
             words, bounds = word_hashes(*text_bytes(batch.column(1)), ALPHANUMERIC)
             at = np.minimum(np.searchsorted(triggers, words), len(triggers) - 1)
             found = np.concatenate([[0], np.cumsum(triggers[at] == words)])[bounds]

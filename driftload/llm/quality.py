@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftload.llm.storage import written
-from driftload.llm.text import ALPHANUMERIC, text_bytes, word_hashes
+from driftload.llm.text import ALPHANUMERIC, slices, text_bytes, word_hashes
 
 # Word presence goes to this many weights by hash.
 WORD_WEIGHTS = 1 << 18
@@ -103,7 +103,7 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, targets: list[str], most_r
     chosen = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 0):
             slots, bounds, form = features(batch.column(0))
             rows = [slots[s:e].tobytes() for s, e in zip(bounds[:-1], bounds[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), pa.array([f.tobytes() for f in form], pa.binary()), *batch.columns[1:]], ["slots", "form", *targets])
@@ -124,7 +124,7 @@ def evidence(docs: DataFrame, models: dict[str, LinearModel], keys: list[str]) -
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, len(keys)):
             x = features(batch.column(len(keys)))
             odds = [1 / (1 + np.exp(-np.clip(m.log_odds(*x), -30, 30))) for m in shared.value.values()]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *(pa.array(np.clip(p, MARGIN, 1 - MARGIN)) for p in odds)], [*keys, *models])

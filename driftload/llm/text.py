@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Odd base of the polynomial that hashes a word's bytes (any odd 64-bit number works).
 BASE = 0x9E3779B97F4A7C15 | 1
 MASK = (1 << 64) - 1
 # Bytes of text hashed at a time; a longer word is still hashed whole.
 PIECE_BYTES = 1 << 21
+# Bytes of text that ``slices`` lets through at a time.
+SLICE_BYTES = 1 << 22
 
 _upper = {c: c + 32 for c in range(0x41, 0x5B)}
 
@@ -44,6 +49,23 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[at[0] : at[-1]], at - at[0]
 
 
+def slices(batches: Iterable[pa.RecordBatch], column: int, most_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of the batches in smaller batches, each with about ``most_bytes`` of text in a column, or one longer text.
+
+    Arrays made from a batch then stay small, however many rows or long texts Spark hands over at once.
+    """
+    for batch in batches:
+        if not len(batch):
+            continue
+        ends = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        at = 0
+        while at < len(batch):
+            begun = ends[at - 1] if at else 0
+            end = max(at + 1, int(np.searchsorted(ends, begun + most_bytes, "right")))
+            yield batch.slice(at, end - at)
+            at = end
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread a 64-bit value over all its bits (in place); equal values stay equal, others differ."""
     h ^= h >> np.uint64(33)
