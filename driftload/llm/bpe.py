@@ -1,7 +1,7 @@
 """Encode texts with a word-level BPE tokenizer, and decode them, encoding every distinct word once.
 
 Tasks split their documents into words and keep, for each block of documents, its distinct words and every text as
-positions in that list. The words of all blocks meet sorted, so the tokenizer sees each distinct word once. Ids
+positions in that list. Equal words of all blocks meet in one task, so the tokenizer sees each distinct word once. Ids
 then return to their blocks and replace the positions. Only a block's distinct words are shuffled,
 not each occurrence. Decoding looks every id up in the tokenizer's own table of pieces.
 
@@ -12,10 +12,12 @@ For tokenizer files of the ``tokenizers`` library that lower-case text, split it
 from __future__ import annotations
 
 import json
+import math
 import os
 import re
 import secrets
 import unicodedata
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -24,16 +26,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from driftload.llm.storage import written
+from driftload.llm.storage import filesystem, written
 from driftload.llm.text import slices
+from driftload.session import scratch_folder
 
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # Characters below this are split here; texts with others are split by the tokenizer itself.
 PLAIN_BELOW = 0x250
 # A block of documents is closed when it holds this many words.
 BLOCK_WORDS = 1 << 22
-# Word occurrences in blocks that an encoding task gathers before it hands them on.
-BUFFERED_WORDS = 1 << 19
+# Bytes of text per part of the distinct words.
+PART_BYTES = 1 << 25
+ENCODED_AT_ONCE = 1 << 14
 
 
 def load(definition: str) -> Tokenizer:
@@ -86,18 +90,31 @@ class Numbering(dict):
         return number
 
 
-def _split_into_blocks(docs: DataFrame, definition, block_words: int) -> DataFrame:
-    """One row per block: its documents' ids and word counts, their words as positions, and the distinct words."""
+def _split_into_blocks(docs: DataFrame, definition, folder: str, parts: int, block_words: int) -> DataFrame:
+    """One row per block with its documents' ids and word counts and the file of their positions, and one row for each part of its distinct words.
+
+    Positions stay where they are written; only words are dealt out, by hash, to be encoded.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = word_splitter(load(definition.value))
         ids, texts, numbers, total = [], [], Numbering(), 0
 
         def block() -> pa.RecordBatch:
-            positions = np.concatenate(texts) if texts else np.zeros(0, np.int32)
+            positions = np.concatenate(texts)
             planes = positions.view(np.uint8).reshape(-1, 4).T.tobytes()  # like bytes together compress better
-            row = {"block": secrets.randbits(63), "ids": ids, "counts": [len(t) for t in texts], "size": len(planes), "positions": pa.compress(planes, "zstd", asbytes=True), "words": list(numbers)}
-            return pa.RecordBatch.from_pylist([row], schema=schema)
+            number = secrets.randbits(63)
+            system, root = filesystem(folder)
+            system.create_dir(root, recursive=True)
+            with system.open_output_stream(f"{root}/{number}") as out:
+                out.write(pa.compress(planes, "zstd"))
+            rows = [{"part": -1, "block": number, "ids": ids, "counts": [len(t) for t in texts]}]
+            words = list(numbers)
+            part = np.fromiter((zlib.crc32(w.encode()) % parts for w in words), np.int32, len(words))
+            for p in np.unique(part).tolist():
+                at = np.flatnonzero(part == p).astype(np.int32)
+                rows.append({"part": p, "block": number, "at": pack(at), "data": pack(np.frombuffer("\n".join([words[i] for i in at]).encode(), np.uint8))})
+            return pa.RecordBatch.from_pylist(rows, schema=schema)
 
         for batch in batches:
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
@@ -111,53 +128,39 @@ def _split_into_blocks(docs: DataFrame, definition, block_words: int) -> DataFra
         if ids:
             yield block()
 
-    schema = pa.schema([("block", pa.int64()), ("ids", pa.list_(pa.int64())), ("counts", pa.list_(pa.int32())), ("size", pa.int64()), ("positions", pa.binary()), ("words", pa.list_(pa.string()))])
-    return docs.mapInArrow(run, "block bigint, ids array<bigint>, counts array<int>, size bigint, positions binary, words array<string>")
+    schema = pa.schema([("part", pa.int32()), ("block", pa.int64()), ("ids", pa.list_(pa.int64())), ("counts", pa.list_(pa.int32())), ("at", pa.binary()), ("data", pa.binary())])
+    return docs.mapInArrow(run, "part int, block bigint, ids array<bigint>, counts array<int>, at binary, data binary")
 
 
-def _encode_words(words: DataFrame, definition) -> DataFrame:
-    """``(block, at, counts, ids)``: packed ids of words, by block; every distinct word is encoded once.
+def pack(values: np.ndarray) -> bytes:
+    """An array's bytes, compressed, after their length."""
+    raw = values.tobytes()
+    return len(raw).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
 
-    ``words`` has ``(word, block, at)`` with equal words together.
-    """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def unpack(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True), kind)
+
+
+def _encode_words(words: DataFrame, definition) -> DataFrame:
+    """``(block, at, counts, ids)``: each block's words of a part as packed ids. Equal words share a part, where each is encoded once."""
+
+    def run(table: pa.Table) -> pa.Table:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = load(definition.value)
-        last, last_ids = None, np.zeros(0, np.uint32)
-        held: list[tuple] = []
-
-        def packed() -> pa.RecordBatch:
-            block, at, counts = (np.concatenate(x) for x in list(zip(*held, strict=True))[:3])
-            ids = np.concatenate([i for *_, some in held for i in some])
-            ends = np.cumsum(counts)
-            order = np.argsort(block, kind="stable")
-            block, at, counts, starts = block[order], at[order], counts[order], (ends - counts)[order]
-            ids = ids[spans(starts, counts)]
-            cuts = np.flatnonzero(np.diff(block, prepend=block[0] - 1, append=block[-1] - 1 if len(block) else 0))
-            bounds = np.concatenate([[0], np.cumsum(counts)])
-            rows = [(block[s], at[s:e].tobytes(), counts[s:e].tobytes(), ids[bounds[s] : bounds[e]].tobytes()) for s, e in zip(cuts[:-1], cuts[1:], strict=True)]
-            return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), (pa.int64(), pa.binary(), pa.binary(), pa.binary()), strict=True)], ["block", "at", "counts", "ids"])
+        numbers, own = Numbering(), []
+        for data in table["data"]:
+            some = unpack(data.as_py(), np.uint8).tobytes().decode().split("\n")
+            own.append(np.fromiter(map(numbers.__getitem__, some), np.int32, len(some)))
+        distinct, found = list(numbers), []
+        for s in range(0, len(distinct), ENCODED_AT_ONCE):
+            found += [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch(distinct[s : s + ENCODED_AT_ONCE], add_special_tokens=False)]
+        counts = np.fromiter(map(len, found), np.int32, len(found))
+        starts, ids = np.cumsum(counts, dtype=np.int64) - counts, np.concatenate(found)
+        packed = [(pack(counts[n]), pack(ids[spans(starts[n], counts[n])])) for n in own]
+        return pa.table({"block": table["block"], "at": table["at"], "counts": pa.array([c for c, _ in packed], pa.binary()), "ids": pa.array([i for _, i in packed], pa.binary())})
 
-        for batch in batches:
-            if not len(batch):
-                continue
-            words = batch.column(0).to_pylist()
-            changes = [i for i in range(len(words)) if words[i] != (words[i - 1] if i else last)]
-            fresh = [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch([words[i] for i in changes], add_special_tokens=False)]
-            known = [last_ids, *fresh]
-            which = np.zeros(len(words), np.int64)
-            which[changes] = 1
-            which = np.cumsum(which)
-            held.append((batch.column(1).to_numpy(), batch.column(2).to_numpy(), np.array([len(k) for k in known], np.int32)[which], [known[i] for i in which]))
-            last, last_ids = words[-1], known[-1]
-            if sum(len(h[0]) for h in held) >= BUFFERED_WORDS:
-                yield packed()
-                held = []
-        if held:
-            yield packed()
-
-    return words.mapInArrow(run, "block bigint, at binary, counts binary, ids binary")
+    return words.groupBy("part").applyInArrow(run, "block bigint, at binary, counts binary, ids binary")
 
 
 def spans(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -166,17 +169,18 @@ def spans(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (ends - counts), counts) + np.arange(ends[-1] if len(ends) else 0)
 
 
-def _fill_blocks(blocks: pa.Table, encoded: pa.Table) -> pa.Table:
+def _fill_blocks(folder: str, blocks: pa.Table, encoded: pa.Table) -> pa.Table:
     """The token ids of a block's documents: positions replaced by the ids of the words there."""
+    at, counts, ids = (
+        np.concatenate([np.zeros(0, kind), *(unpack(x, kind) for x in encoded[name].to_pylist())]) for name, kind in (("at", np.int32), ("counts", np.int32), ("ids", np.uint32))
+    )
+    size, start = np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
+    size[at], start[at] = counts, np.cumsum(counts, dtype=np.int64) - counts
     keys, tokens = [], []
-    if len(encoded):
-        at = np.frombuffer(b"".join(encoded["at"].to_pylist()), np.int32)
-        counts = np.frombuffer(b"".join(encoded["counts"].to_pylist()), np.int32)
-        ids = np.frombuffer(b"".join(encoded["ids"].to_pylist()), np.uint32)
-        size, start = np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
-        size[at], start[at] = counts, np.cumsum(counts, dtype=np.int64) - counts
+    system, root = filesystem(folder)
     for row in blocks.to_pylist():
-        planes = pa.decompress(row["positions"], row["size"], "zstd", asbytes=True)
+        with system.open_input_stream(f"{root}/{row['block']}", compression=None) as f:
+            planes = pa.decompress(f.read(), 4 * sum(row["counts"]), "zstd", asbytes=True)
         positions = np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view(np.int32).reshape(-1)
         done = 0
         for key, n in zip(row["ids"], row["counts"], strict=True):
@@ -198,11 +202,12 @@ def encode(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id", text
     load(definition)
     shared = docs.sparkSession.sparkContext.broadcast(definition)
     narrow = docs.select(F.col(id_column).cast("bigint"), F.col(text_column).cast("string"))
-    blocks = written(_split_into_blocks(narrow, shared, block_words), "text-blocks")
-    words = blocks.select("block", F.posexplode("words").alias("at", "word")).select("word", "block", "at")
-    encoded = _encode_words(words.repartition("word").sortWithinPartitions("word"), shared)
-    texts = blocks.select("block", "ids", "counts", "size", "positions")
-    return texts.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(_fill_blocks, "id bigint, tokens binary")
+    size = narrow.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
+    folder = scratch_folder(docs.sparkSession, "text-positions")
+    rows = written(_split_into_blocks(narrow, shared, folder, max(8, math.ceil(size / PART_BYTES)), block_words), "text-blocks")
+    encoded = _encode_words(rows.where("part >= 0").select("part", "block", "at", "data"), shared)
+    texts = rows.where("part < 0").select("block", "ids", "counts")
+    return texts.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(lambda b, e: _fill_blocks(folder, b, e), "id bigint, tokens binary")
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
