@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from driftload.functions.json_text import kind_of_json, text_of_json
 from driftload.operators.names import column_order, quote_identifier
+from driftload.sources.tables import sequence_key
 
 # Warehouse column types and the Spark types that hold them.
 WAREHOUSE_TYPES = {
@@ -128,6 +129,30 @@ class CatalogTable:
         session.catalog.dropTempView(view)
         self._refresh(session)
 
+    @property
+    def positions_ident(self) -> str:
+        """The table of the last stream position that each batch loaded of each shard."""
+        return f"{quote_identifier(self.database)}.{quote_identifier(self.table + '__POSITIONS')}"
+
+    def after_positions(self, records: DataFrame, batch: str) -> DataFrame:
+        """The records after what other batches than this one have loaded of their shards."""
+        session = records.sparkSession
+        if not session.catalog.tableExists(self.positions_ident):
+            return records
+        session.catalog.refreshTable(self.positions_ident)
+        saved = session.table(self.positions_ident).where(F.col("batch") != batch).groupBy("shard_id").agg(F.max("position").alias("_loaded"))
+        new = F.col("_loaded").isNull() | (record_position() > F.col("_loaded"))
+        return records.join(saved, "shard_id", "left").where(new).select(*records.columns)
+
+    def save_positions(self, records: DataFrame, batch: str) -> None:
+        """Save the last position of each shard among a batch's records; a batch that is run again saves the same ones."""
+        session = records.sparkSession
+        session.sql(f"CREATE TABLE IF NOT EXISTS {self.positions_ident} (shard_id string, position string, batch string) USING parquet PARTITIONED BY (batch)")
+        view = f"_dl_positions_{abs(hash((self.database, self.table, batch)))}"
+        records.groupBy("shard_id").agg(F.max(record_position()).alias("position"), F.lit(batch).alias("batch")).coalesce(1).createOrReplaceTempView(view)
+        session.sql(f"INSERT INTO {self.positions_ident} BY NAME SELECT * FROM {view}")
+        session.catalog.dropTempView(view)
+
     def _refresh(self, session: SparkSession) -> None:
         """Drop cached metadata of the table in both the writing and the owning session (a
         streaming batch runs in a session of its own)."""
@@ -139,6 +164,11 @@ class CatalogTable:
         return self.spark.table(self.ident)
 
 
+def record_position():
+    """A stream record's place within its shard, as text in stream order."""
+    return F.concat(sequence_key(F.col("sequence_number")), F.lit(":"), F.lpad(F.col("sub_sequence_number").cast("string"), 20, "0"))
+
+
 def columns_frame(spark: SparkSession, columns: list[ColumnSpec]) -> DataFrame:
     """A table's column list as rows: ordinal_position, column_name, data_type, is_nullable."""
     rows = [(i + 1, c.name, c.data_type, "YES" if c.nullable else "NO") for i, c in enumerate(columns)]

@@ -34,7 +34,7 @@ def collisions(cells: DataFrame) -> DataFrame:
     grouped = cells.groupBy("event_ref", upper_name(F.col("column_name")).alias("column_name")).agg(
         F.collect_set("path").alias("paths")
     )
-    rendered = F.array_sort(F.array_distinct(F.transform("paths", lambda p: F.array_join(p, "."))))
+    rendered = F.array_sort(F.transform("paths", lambda p: F.array_join(p, ".")))
     return grouped.filter(F.size("paths") > 1).select(
         "event_ref", "column_name", F.array_join(rendered, " | ").alias("paths")
     )

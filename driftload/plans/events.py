@@ -199,10 +199,17 @@ def keep_first_per_message(events: DataFrame, carry: list[str] | None = None) ->
     return chosen.unionByName(no_id)
 
 
+def utc_day(ts):
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    day = 86_400_000_000
+    micros = F.unix_micros(ts)
+    return F.date_from_unix_date(((micros - F.pmod(micros, F.lit(day))) / day).cast("int"))
+
+
 def duplicate_messages_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Per stream and arrival day: events, events with an id, distinct ids and repeated sends."""
     events = event_attribute_values(shard_events(spark, folder), [KEY_FIELD])
-    day = F.to_date(F.col("arrival_ts"))
+    day = utc_day(F.col("arrival_ts"))
     g = events.groupBy("stream_name", day.alias("day")).agg(
         F.count(F.lit(1)).alias("events"),
         F.count(KEY_FIELD).alias("with_id"),
@@ -218,7 +225,7 @@ def approx_distinct_users(spark: SparkSession, folder: str, rsd: float = 0.01) -
     return (
         events.withColumn("user", user)
         .filter(F.col("user").isNotNull())
-        .groupBy("stream_name", F.to_date("arrival_ts").alias("day"))
+        .groupBy("stream_name", utc_day(F.col("arrival_ts")).alias("day"))
         .agg(F.approx_count_distinct("user", rsd).cast("double").alias("users_estimate"))
     )
 
@@ -226,14 +233,19 @@ def approx_distinct_users(spark: SparkSession, folder: str, rsd: float = 0.01) -
 # Accepted event-time forms: ISO 8601 with an offset or Z, a UTC 'yyyy-MM-dd HH:mm:ss' text,
 # or epoch milliseconds as a JSON integer.
 ISO_WITH_OFFSET = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\z"
+MOST_MILLIS = (1 << 63) // 1000 - 1
 PLAIN_UTC = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 
 def event_time(text, kind):
-    """The event time an event claims, or NULL for forms the loader does not read."""
-    iso = F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"))
+    """The event time an event claims, or NULL for forms the loader does not read.
+
+    Fractions of a second are cut to microseconds. Milliseconds beyond the range of timestamps give NULL.
+    """
+    iso = F.try_to_timestamp(F.regexp_replace(text, r"(\.\d{6})\d+", "$1"), F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"))
     utc = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssXXX"))
-    millis = F.timestamp_millis(F.when(F.length(text) <= 15, text.cast("bigint")))
+    whole = text.try_cast("bigint")
+    millis = F.timestamp_millis(F.when(whole.between(-MOST_MILLIS, MOST_MILLIS), whole))
     return (
         F.when((kind == "string") & text.rlike(ISO_WITH_OFFSET), iso)
         .when((kind == "string") & text.rlike(PLAIN_UTC), utc)

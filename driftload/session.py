@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
-import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -42,43 +41,3 @@ def allow_deep_recursion(spark: SparkSession) -> None:
     """
     if spark.conf.get("spark.sql.cteRecursionRowLimit", "1000000") != "-1":
         spark.conf.set("spark.sql.cteRecursionRowLimit", "-1")
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (for the Python data source and tasks
-    that run library code), by adding a zip of it to the session once.
-
-    Where the package is installed on every executor this changes nothing.
-    """
-    sc = spark.sparkContext
-    if getattr(sc, "_driftload_shipped", False):
-        return
-    pkg = os.path.dirname(os.path.abspath(__file__))
-    target = scratch_folder(spark, "package")
-    local = target[len("file:"):] if target.startswith("file:") else target
-    os.makedirs(local, exist_ok=True)
-    archive = os.path.join(local, "driftload.zip")
-    with zipfile.ZipFile(archive, "w") as z:
-        for base, _, files in os.walk(pkg):
-            for f in files:
-                if f.endswith(".py"):
-                    full = os.path.join(base, f)
-                    z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
-    sc.addPyFile(archive)
-    sc._driftload_shipped = True
-
-
-# Most rows a side of a join may have to be broadcast to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def broadcast_if_small(df, limit: int = BROADCAST_ROW_LIMIT):
-    """``df`` marked for broadcast when it has at most ``limit`` rows, else unchanged.
-
-    Used for tables bounded by the number of shards or jobs (checkpoints, settings); the row
-    count is checked rather than assumed, and a larger side falls back to a shuffled join.
-    """
-    from pyspark.sql import functions as F
-
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df

@@ -37,5 +37,5 @@ def distinct_records(records: DataFrame) -> DataFrame:
 
 
 def sequence_key(seq) -> F.Column:
-    """Sequence numbers (up to 128 decimal digits) zero-padded so that text order is integer order."""
-    return F.lpad(seq, 128, "0")
+    """Sequence numbers zero-padded to 128 digits, so that text order is integer order; longer ones stay whole."""
+    return F.lpad(seq, F.greatest(F.length(seq), F.lit(128)), F.lit("0"))

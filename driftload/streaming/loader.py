@@ -3,6 +3,9 @@
 ``BatchLoader`` is a ``foreachBatch`` handler; it also loads a plain batch DataFrame. A batch's
 rows are written into the table partition of that batch, so a batch that is run again after a
 failure (Structured Streaming delivers at least once) replaces its own rows and adds nothing.
+A stream's batches carry the id of its checkpoint, so a stream started with a new checkpoint never replaces
+rows of an earlier one. Each stream batch also saves the last position it loaded of every shard beside the table;
+records at or before the saved positions are delivered again and aren't loaded a second time.
 Schema changes are recomputed from the table each time, so repeating them adds nothing either.
 """
 
@@ -29,6 +32,8 @@ from driftload.operators.transform import SHARD_RECORD_KEY, rejects, transform,
 
 REJECT_NULL_KEY = "null_key"
 REJECT_BAD_VALUE = "bad_value"
+# Set by Structured Streaming while a batch runs; the id stays the same for one checkpoint.
+QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
 
 @dataclass
@@ -70,10 +75,20 @@ class BatchLoader:
         self.results: list[BatchResult] = []
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.load(batch, f"{self.run_tag}-{batch_id:08d}")
+        """Load one micro-batch of a stream whose shards deliver their records in order."""
+        query = batch.sparkSession.sparkContext.getLocalProperty(QUERY_ID_PROPERTY)
+        tag = "-".join(filter(None, [self.run_tag, query, f"{batch_id:08d}"]))
+        self.load(batch, tag, in_order=self.settings.record_key == SHARD_RECORD_KEY)
 
-    def load(self, batch: DataFrame, tag: str) -> BatchResult | None:
+    def load(self, batch: DataFrame, tag: str, in_order: bool = False) -> BatchResult | None:
+        """Load a batch under a tag; the same tag again replaces the batch's rows.
+
+        With ``in_order`` records up to the positions that other batches saved are left out, and
+        this batch's positions are saved once its rows are written.
+        """
         s = self.settings
+        if in_order:
+            batch = self.target.after_positions(batch, tag)
         if batch.isEmpty():
             return None
         spark = batch.sparkSession
@@ -109,6 +124,8 @@ class BatchLoader:
             else:
                 bad, good = None, cells
             self.target.write_batch(to_rows(good, columns, tag, events), tag)
+            if in_order:
+                self.target.save_positions(t.screened, tag)
             rej = self._record_rejects(t, bad)
             attempt = uuid.uuid4().hex[:12]
             if s.quarantine_path:
