@@ -34,7 +34,7 @@ PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # Characters below this are split here; texts with others are split by the tokenizer itself.
 PLAIN_BELOW = 0x250
 # A block of documents is closed when it holds this many words.
-BLOCK_WORDS = 1 << 21
+BLOCK_WORDS = 1 << 20
 # Bytes of text per part of the distinct words.
 PART_BYTES = 1 << 25
 ENCODED_AT_ONCE = 1 << 14

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 BASE = 0x9E3779B97F4A7C15 | 1
 MASK = (1 << 64) - 1
 # Bytes of text hashed at a time; a longer word is still hashed whole.
-PIECE_BYTES = 1 << 21
+PIECE_BYTES = 1 << 19
 # Bytes of text that ``slices`` lets through at a time.
 SLICE_BYTES = 1 << 22
 
