@@ -4,7 +4,7 @@ Every cell the loader reports is rendered the same way, so results from differen
 sources and jobs compare exactly:
 
 * strings as they are;
-* integers as plain digits, other numbers in their shortest decimal form;
+* integers as plain digits, other numbers in their shortest decimal form without an exponent;
 * ``true`` / ``false``;
 * arrays and objects as compact JSON with object keys in code-point order and null members
   left out.
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 # A JSON string token: a quote, runs of plain characters and escapes, a quote. Written
 # unrolled and possessive so that long strings do not deepen the regex engine's stack.
-_STRING_TOKEN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+STRING_TOKEN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 # A JSON number token as RFC 8259 writes it.
 _NUMBER_TOKEN = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 # A fraction written without an exponent, not followed by more of a number.
@@ -44,7 +44,7 @@ def tag_fractions(text: Column) -> Column:
     NUL sentinel marks what each match was (a raw NUL never occurs in valid JSON text, and a
     text holding one is left as it is, to fail the parse).
     """
-    marked = _regex(text, "(" + _STRING_TOKEN + ")|" + _PLAIN_FRACTION, "$1$2\u0000")
+    marked = _regex(text, "(" + STRING_TOKEN + ")|" + _PLAIN_FRACTION, "$1$2\u0000")
     marked = F.replace(marked, F.lit('"\u0000'), F.lit('"'))
     marked = F.replace(marked, F.lit("\u0000"), F.lit("e0"))
     return F.when(F.instr(text, "\u0000") > 0, text).otherwise(marked)
@@ -52,7 +52,7 @@ def tag_fractions(text: Column) -> Column:
 
 def skeleton(json: Column) -> Column:
     """The token skeleton of JSON text: strings as "", numbers as 0, no white space."""
-    s = _regex(json, _STRING_TOKEN, '""')
+    s = _regex(json, STRING_TOKEN, '""')
     s = _regex(s, _NUMBER_TOKEN, "0")
     return _regex(s, _JSON_SPACE, "")
 
@@ -103,7 +103,7 @@ def _whole(text: Column, rendered: Column) -> Column:
 
 def _strip_null_members(json: Column) -> Column:
     """Remove ``"key":null`` members from compact JSON, at any depth; array nulls stay."""
-    key_null = _STRING_TOKEN + ":null"
+    key_null = STRING_TOKEN + ":null"
     s = _regex(json, r"\{(?:" + key_null + r",)*" + key_null + r"\}", "{}")
     s = _regex(s, r"\{(?:" + key_null + r",)+", "{")
     return _regex(s, "," + key_null + r"(?=[,}])", "")
@@ -114,7 +114,7 @@ def kind_of_json(j: Column) -> Column:
 
     string, integer, fraction, boolean, array, object or null. An integer is a number written
     without '.', 'e' or 'E'; since :func:`parse_strict` holds every such number as a double, a
-    fraction's rendering always shows '.' or 'E', and an integer's only digits.
+    fraction's rendering always shows '.', and an integer's only digits.
     """
     first = F.substring(j, 1, 1)
     return (
@@ -129,6 +129,33 @@ def kind_of_json(j: Column) -> Column:
     )
 
 
+# A string token, a number with an exponent as Java writes doubles, or a run of anything else.
+_EXPONENT_NUMBER = r"-?[0-9]\.[0-9]+E-?[0-9]+"
+_TOKENS = STRING_TOKEN + "|" + _EXPONENT_NUMBER + r"|[^\"0-9-]+|[0-9-]"
+
+
+def _plain_decimal(number: Column) -> Column:
+    """A number such as ``1.25E-7`` or ``1.2E10`` with its point moved and no exponent; its digits stay."""
+    sign = F.when(F.startswith(number, F.lit("-")), F.lit("-")).otherwise(F.lit(""))
+    whole = F.regexp_extract(number, r"([0-9])\.", 1)
+    part = F.regexp_replace(F.regexp_extract(number, r"\.([0-9]+)E", 1), F.lit("^0$"), F.lit(""))
+    power = F.regexp_extract(number, r"E(-?[0-9]+)", 1).cast("int")
+    after = F.substr(part, power + 1)
+    large = F.concat(
+        whole, F.substr(part, F.lit(1), power), F.repeat(F.lit("0"), power - F.length(part)), F.lit("."),
+        F.when(after == "", F.lit("0")).otherwise(after),
+    )
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), whole, part)
+    return F.concat(sign, F.when(power > 0, large).otherwise(small))
+
+
+def without_exponents(json: Column) -> Column:
+    """Compact JSON with every number written without an exponent; strings stay as they are."""
+    tokens = F.regexp_extract_all(json, F.lit(_TOKENS), F.lit(0))
+    plain = F.array_join(F.transform(tokens, lambda t: F.when(t.rlike("^" + _EXPONENT_NUMBER), _plain_decimal(t)).otherwise(t)), "")
+    return F.when(json.rlike(_EXPONENT_NUMBER), plain).otherwise(json)
+
+
 def text_of_json(variant: Column, j: Column, kind: Column) -> Column:
     """The canonical text of a value (see the module doc); NULL for a JSON null."""
     return (
@@ -145,6 +172,6 @@ def json_of_json(j: Column, kind: Column) -> Column:
 
 def render(df: DataFrame, variant_col: str = "value") -> DataFrame:
     """Add ``json`` (compact rendering), ``kind`` (JSON type) and ``text`` (canonical text)."""
-    out = df.withColumn("json", F.to_json(F.col(variant_col)))
+    out = df.withColumn("json", F.to_json(F.col(variant_col))).withColumn("json", without_exponents(F.col("json")))
     out = out.withColumn("kind", kind_of_json(F.col("json")))
     return out.withColumn("text", text_of_json(F.col(variant_col), F.col("json"), F.col("kind")))

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftload.functions.json_text import kind_of_json, text_of_json
+from driftload.functions.json_text import kind_of_json, text_of_json, without_exponents
 from driftload.operators.names import column_order, quote_identifier
 from driftload.sources.tables import sequence_key
 
@@ -240,7 +240,7 @@ def stored_text(c: Column, data_type: str) -> Column:
     """Canonical text of a stored value: VARIANT as cell text, numbers as digits or shortest
     decimal, others as Spark renders them."""
     if data_type == "VARIANT":
-        j = F.to_json(c)
+        j = without_exponents(F.to_json(c))
         return text_of_json(c, j, kind_of_json(j))
     if data_type == "VARCHAR":
         return c
@@ -309,8 +309,9 @@ def long_form(table: DataFrame, columns: list[ColumnSpec]) -> DataFrame:
     parts = []
     if variant_cols:
         cells = F.array(*[F.struct(F.lit(c.name).alias("column_name"), F.col(quote_identifier(c.name)).alias("value")) for c in variant_cols])
-        v = table.select(ref, F.explode(cells).alias("c")).select("event_ref", "c.column_name", "c.value")
-        v = render(v.filter(F.col("value").isNotNull()), "value")
+        filled = F.filter(cells, lambda c: c["value"].isNotNull())
+        v = table.select(ref, F.explode(filled).alias("c")).select("event_ref", "c.column_name", "c.value")
+        v = render(v, "value")
         parts.append(v.select("event_ref", "column_name", F.col("text").alias("value")))
     if typed_cols:
         cells = F.array(

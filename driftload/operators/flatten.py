@@ -2,8 +2,7 @@
 
 Flattening is per event: a path is a leaf in an event when its value there is not an object,
 so an attribute that is an object in one event and a string in the next gives leaves in the
-first and a whole value in the second. The walk is a recursive query over the VARIANT
-values, so it reaches any depth in one declarative plan.
+first and a whole value in the second. Any depth is reached, in one pass over the events.
 """
 
 from __future__ import annotations
@@ -11,9 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftload.functions.json_text import render
+from driftload.functions.json_text import STRING_TOKEN, render
 from driftload.operators.parsing import is_empty_object, is_object
-from driftload.session import allow_deep_recursion
 
 
 def parse_roots(setting: str | None) -> list[str]:
@@ -39,33 +37,51 @@ def column_name_of(path: Column) -> Column:
     return F.array_join(F.transform(path, lambda k: F.replace(k, F.lit("."), F.lit("_"))), "_")
 
 
-def _unroll(rows: DataFrame, keep: list[str], levels: int) -> DataFrame:
-    """Expand descendable objects ``levels`` times in one pipelined pass, no shuffle.
+def _members(path: Column, value: Column) -> Column:
+    """An object's members as ``(path, value, descend)``; NULL for any other value."""
+    return F.transform(
+        F.map_entries(F.try_variant_get(value, "$", "map<string,variant>")),
+        lambda e: F.struct(
+            F.concat(path, F.array(e["key"])).alias("path"), e["value"].alias("value"), F.lit(True).alias("descend")
+        ),
+    )
+
+
+def _all_leaves(path: Column, value: Column) -> Column:
+    """Every leaf below an object, however deep: its members are expanded as often as braces nest in its text."""
+    braces = F.regexp_replace(F.regexp_replace(F.to_json(value), F.lit(STRING_TOKEN), F.lit("")), F.lit("[^{}]"), F.lit(""))
+    levels = F.aggregate(
+        F.split(braces, ""),
+        F.struct(F.lit(0).alias("now"), F.lit(0).alias("most")),
+        lambda depth, brace: F.struct(
+            (depth["now"] + F.when(brace == "{", 1).when(brace == "}", -1).otherwise(0)).alias("now"),
+            F.greatest(depth["most"], depth["now"] + F.when(brace == "{", 1).otherwise(0)).alias("most"),
+        ),
+    )["most"]
+    return F.aggregate(
+        F.sequence(F.lit(1), levels),
+        F.array(F.struct(path.alias("path"), value.alias("value"), F.lit(True).alias("descend"))),
+        lambda found, _: F.flatten(F.transform(found, lambda r: F.coalesce(_members(r["path"], r["value"]), F.array(r)))),
+    )
+
 
-    At each level a row marked ``descend`` that holds an object is replaced by its members
-    (marked ``descend`` in turn); any other row passes through unmarked. Rows still marked
-    afterwards have not been looked at yet.
+def _expand(rows: DataFrame, keep: list[str]) -> DataFrame:
+    """Replace the objects of rows marked ``descend`` by their leaves, in one pipelined pass without a shuffle.
+
+    The first levels are exploded one after another, which compiles to plain loops. Objects that lie deeper
+    are rare; their rows alone pay for a walk of any depth.
     """
-    for _ in range(levels):
-        members = F.when(F.col("descend"), F.try_variant_get(F.col("value"), "$", "map<string,variant>"))
-        kids = F.transform(
-            F.map_entries(members),
-            lambda e: F.struct(
-                F.concat(F.col("path"), F.array(e["key"])).alias("path"),
-                e["value"].alias("value"),
-                F.lit(True).alias("descend"),
-            ),
-        )
-        self_row = F.array(F.struct(F.col("path"), F.col("value"), F.lit(False).alias("descend")))
-        rows = rows.select(*keep, F.explode(F.when(members.isNotNull(), kids).otherwise(self_row)).alias("_r")).select(
-            *keep, "_r.path", "_r.value", "_r.descend"
-        )
+    path, value = F.col("path"), F.col("value")
+    itself = F.array(F.struct(path, value, F.lit(False).alias("descend")))
+    steps = [F.when(F.col("descend"), _members(path, value))] * EXPLODED_LEVELS
+    deep = F.col("descend") & is_object(value)
+    for step in [*steps, F.when(deep, _all_leaves(path, value))]:
+        rows = rows.select(*keep, F.explode(F.coalesce(step, itself)).alias("_r")).select(*keep, "_r.path", "_r.value", "_r.descend")
     return rows
 
 
-# Object levels expanded in the pipelined pass; deeper objects are walked by the recursive
-# query, whose first iteration is then usually empty.
-UNROLLED_LEVELS = 3
+# Object levels exploded one by one; what lies deeper is walked within its row.
+EXPLODED_LEVELS = 3
 
 
 def flatten(
@@ -82,12 +98,7 @@ def flatten(
 
     With ``rendered=False`` the ``json``, ``kind`` and ``text`` columns are left for the caller
     to add (see ``render``), for example after a shuffle that need not carry them.
-
-    The first levels are expanded in one pipelined pass; a recursive query then walks whatever
-    objects lie deeper, so any depth is reached without knowing it in advance.
     """
-    spark = attrs.sparkSession
-    allow_deep_recursion(spark)
     carry = carry or []
     keep = ["event_ref", *carry]
     staged = attrs.select(
@@ -96,30 +107,11 @@ def flatten(
         "value",
         root_match(F.col("attribute"), roots).alias("descend"),
     )
-    anchor = _unroll(staged, keep, UNROLLED_LEVELS)
-    carried = "".join(f"c.`{c}`, " for c in carry)
-    walked = spark.sql(
-        f"""
-        WITH RECURSIVE walk AS (
-          SELECT * FROM {{anchor}}
-          UNION ALL
-          SELECT c.event_ref, {carried}concat(c.path, array(e.key)) AS path, e.value, true AS descend
-          FROM walk c, LATERAL explode(try_variant_get(c.value, '$', 'map<string,variant>')) e
-          WHERE c.descend
-        )
-        SELECT * FROM walk
-        """,
-        anchor=anchor,
-    )
     # Decide which rows are cells before rendering, with checks that do not render the value:
     # filters on rendered columns would be copied below the rendering and run it twice.
     value = F.col("value")
-    keep_row = (
-        ~F.is_variant_null(value)
-        & ~(F.col("descend") & is_object(value))
-        & ~((F.size("path") == 1) & is_empty_object(value))
-    )
-    cells = walked.filter(keep_row).select(
+    keep_row = ~F.is_variant_null(value) & ~((F.size("path") == 1) & is_empty_object(value))
+    cells = _expand(staged, keep).filter(keep_row).select(
         "event_ref",
         *carry,
         "path",

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from driftload.functions.json_text import json_of_json, kind_of_json, text_of_json
+from driftload.functions.json_text import json_of_json, kind_of_json, text_of_json, without_exponents
 from driftload.operators.flatten import flatten
 from driftload.operators.names import collisions, column_order
-from driftload.operators.parsing import attribute_texts, attributes, drop_attributes, explode_events, screen
+from driftload.operators.parsing import attribute_texts, attributes, drop_attributes, explode_events, keep_where, screen
 from driftload.operators.transform import SHARD_RECORD_KEY, rejects, with_text
 from driftload.plans.common import DROP_FIELD, KEY_FIELD, cells_long, job_config, shard_batch
 from driftload.sources.tables import distinct_records, sequence_key, shard_records
@@ -28,8 +28,8 @@ def event_attribute_values(events: DataFrame, names: list[str]) -> DataFrame:
         v = F.element_at(members, F.lit(n))
         out = out.withColumn(f"_v_{n}", v)
     for n in names:
-        j = F.to_json(F.col(f"_v_{n}"))
-        out = out.withColumn(f"_j_{n}", j).withColumn(f"_k_{n}", kind_of_json(F.col(f"_j_{n}")))
+        out = out.withColumn(f"_j_{n}", F.to_json(F.col(f"_v_{n}"))).withColumn(f"_j_{n}", without_exponents(F.col(f"_j_{n}")))
+        out = out.withColumn(f"_k_{n}", kind_of_json(F.col(f"_j_{n}")))
         out = out.withColumn(n, text_of_json(F.col(f"_v_{n}"), F.col(f"_j_{n}"), F.col(f"_k_{n}")))
         out = out.drop(f"_v_{n}", f"_j_{n}", f"_k_{n}")
     return out
@@ -310,6 +310,6 @@ def infer_schema(spark: SparkSession, folder: str) -> DataFrame:
     from driftload.session import scratch_folder
 
     recs = with_text(distinct_records(shard_records(spark, folder)), SHARD_RECORD_KEY)
-    accepted = screen(recs).filter(F.col("reason").isNull()).select("text")
+    accepted = keep_where(screen(recs), F.col("reason").isNull()).select("text")
     schema = infer_event_schema(accepted, scratch_folder(spark, "infer_schema"))
     return spark.createDataFrame(schema_paths(schema), "path string, data_type string")

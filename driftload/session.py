@@ -31,13 +31,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, unique folder path under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/driftload/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def allow_deep_recursion(spark: SparkSession) -> None:
-    """Lift Spark's default cap of one million rows on recursive queries.
-
-    Flattening is a recursive query over every attribute of every event; a batch easily
-    yields more cells than the default cap, which would fail the batch rather than limit it.
-    """
-    if spark.conf.get("spark.sql.cteRecursionRowLimit", "1000000") != "-1":
-        spark.conf.set("spark.sql.cteRecursionRowLimit", "-1")

@@ -4,6 +4,7 @@ on small inputs. They follow the documented rules directly, record by record."""
 from __future__ import annotations
 
 import json
+from decimal import Decimal
 
 
 class Reject(Exception):
@@ -53,9 +54,21 @@ def text_of(v) -> str | None:
         return "true" if v else "false"
     if isinstance(v, str):
         return v
-    if isinstance(v, (int, float)):
-        return repr(v)
-    return json.dumps(_strip_nulls(v), sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    if isinstance(v, int):
+        return str(v)
+    if isinstance(v, float):
+        digits = format(Decimal(repr(v)), "f")
+        return digits if "." in digits else digits + ".0"
+    return _compact(_strip_nulls(v))
+
+
+def _compact(v) -> str:
+    """Compact JSON with keys in order and numbers without exponents."""
+    if isinstance(v, dict):
+        return "{" + ",".join(f"{_compact(k)}:{_compact(v[k])}" for k in sorted(v)) + "}"
+    if isinstance(v, list):
+        return "[" + ",".join(map(_compact, v)) + "]"
+    return json.dumps(v, ensure_ascii=False) if v is None or isinstance(v, str) else text_of(v)
 
 
 def kind_of(v) -> str:

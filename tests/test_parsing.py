@@ -1,5 +1,7 @@
 """Screening, value texts and flattening on small rows built here, odd ones included."""
 
+import json
+
 from pyspark.sql import functions as F
 
 import brute
@@ -161,8 +163,6 @@ def test_rejoin_repeats_pairs(spark):
 
 
 def test_value_json_of_strings(spark):
-    import json
-
     from driftload.functions.json_text import json_of_json
 
     # Made-up strings with characters JSON must escape, and some it must keep.
@@ -171,3 +171,23 @@ def test_value_json_of_strings(spark):
     t = transform(recs, None, [])
     got = {r.event_ref: r.j for r in t.cells.select("event_ref", json_of_json(F.col("json"), F.col("kind")).alias("j")).collect()}
     assert got == {f"r{i}/0": json.dumps(v, ensure_ascii=False) for i, v in enumerate(values)}
+
+
+def test_numbers_have_no_exponent(spark):
+    # Made-up amounts, alone and nested, beside strings that look like such numbers.
+    texts = ['{"n":12345678.5,"s":"1.5E7"}', '{"n":0.0001}', '{"n":-1.5e-7}', '{"n":1e22}', '{"n":[2.5E10,"2.5E10",{"k 1.0E9":-3.25e-5}]}', '{"n":10000000.0}']
+    events = explode_events(screen(_records(spark, texts)))
+    got = {(r.event_ref, r.attribute): r.value for r in attribute_texts(events).collect()}
+    assert got == {(f"r{i}/0", k): brute.text_of(v) for i, t in enumerate(texts) for k, v in json.loads(t).items()}
+    assert got["r0/0", "n"] == "12345678.5" and got["r1/0", "n"] == "0.0001" and got["r0/0", "s"] == "1.5E7"
+
+
+def test_objects_flatten_at_any_depth(spark):
+    # Made-up events: nested 4, 7 and 500 objects deep, with side branches, nulls and empty objects on the way.
+    deep = {"end": 1}
+    for i in range(500):
+        deep = {"k": deep} if i % 50 else {"k": deep, "side": {"x": i, "{": "}{"}, "none": None, "empty": {}}
+    events = [{"context": deep}, {"context": {"a": {"b": {"c": {"d": [{"e": {}}]}}}}}, {"context": {"a": {"b": {"c": {"d": {"e": {"f": "x"}}, "g": {}}}}}}]
+    recs = _records(spark, [json.dumps(e) for e in events])
+    got = {(r.event_ref, tuple(r.path)): r.text for r in transform(recs, ["context"], []).cells.select("event_ref", "path", "text").collect()}
+    assert got == {(f"r{i}/0", tuple(p)): brute.text_of(v) for i, e in enumerate(events) for p, v in brute.flatten_event(e, ["context"])}
