@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftload.operators.flatten import parse_roots
@@ -16,6 +16,8 @@ DEFAULT_ROOTS = ["context", "properties"]
 # The event key and the attribute every loader discards.
 KEY_FIELD = "messageId"
 DROP_FIELD = "_metadata"
+# The jobs that load the two live streams.
+STREAM_LOADER_JOBS = (1, 2)
 
 
 @dataclass
@@ -88,11 +90,11 @@ def shard_batch(
     return transform(recs, roots, drop, carry=["stream_name", "arrival_ts"])
 
 
-def interval_start(ts, seconds: int):
+def interval_start(ts, seconds: int | Column):
     """Start of the fixed interval of ``seconds`` (aligned to the Unix epoch) holding ``ts``."""
     micros = F.unix_micros(ts)
-    step = seconds * 1_000_000
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(step)))
+    step = F.lit(seconds).cast("bigint") * 1_000_000
+    return F.timestamp_micros(micros - F.pmod(micros, step))
 
 
 def cells_long(cells: DataFrame, name_col: str = "column_name") -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from driftload.functions.payload import byte_length, decode_utf8, is_valid_utf8
 from driftload.operators.transform import SHARD_RECORD_KEY
-from driftload.plans.common import interval_start, job_config
+from driftload.plans.common import STREAM_LOADER_JOBS, interval_start, job_config
 from driftload.sources.tables import ENVELOPE_COLUMNS, distinct_records, shard_records
 
 
@@ -102,6 +102,41 @@ def shard_skew(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# DuckDB SQL stating the same result over the tables shard_records and job_configs.
+STREAM_THROUGHPUT_SQL = """
+WITH records AS (
+  SELECT DISTINCT ON (shard_id, sequence_number, sub_sequence_number) * FROM shard_records
+), placed AS (
+  SELECT r.*, j.batch_interval_s AS s, epoch_us(arrival_ts) AS us
+  FROM records r JOIN job_configs j ON j.source_name = r.stream_name AND j.job_id IN (1, 2)
+)
+SELECT shard_id, make_timestamp(us - us % (s * 1000000)) AS batch_start, stream_name, count(*) AS records,
+  sum(coalesce(octet_length(payload), 0))::BIGINT AS payload_bytes, count(*) / s AS records_per_second,
+  sum(coalesce(octet_length(payload), 0)) / s AS bytes_per_second
+FROM placed GROUP BY shard_id, us - us % (s * 1000000), stream_name, s
+"""
+
+
+def stream_throughput(spark: SparkSession, folder: str) -> DataFrame:
+    """Per shard and batch interval: distinct records, payload bytes, and both per second.
+
+    Each stream is cut as its loader cuts it. Counting aggregates partially before the shuffle, so
+    a busy shard costs one row per task and interval.
+    """
+    jobs = [job_config(spark, folder, i) for i in STREAM_LOADER_JOBS]
+    seconds = F.element_at(F.create_map(*[F.lit(x) for j in jobs for x in (j.source_name, j.batch_interval_s)]), F.col("stream_name"))
+    recs = distinct_records(shard_records(spark, folder)).withColumn("seconds", seconds).where("seconds IS NOT NULL")
+    counted = recs.groupBy("shard_id", interval_start(F.col("arrival_ts"), F.col("seconds")).alias("batch_start"), "stream_name", "seconds").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.coalesce(F.sum(byte_length(F.col("payload"))), F.lit(0)).cast("bigint").alias("payload_bytes"),
+    )
+    return counted.select(
+        "shard_id", "batch_start", "stream_name", "records", "payload_bytes",
+        (F.col("records") / F.col("seconds")).alias("records_per_second"),
+        (F.col("payload_bytes") / F.col("seconds")).alias("bytes_per_second"),
+    )
+
+
 def hot_partition_keys(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
     """The ``top`` partition keys by distinct records in each stream, ties by key text.
 

@@ -6,7 +6,7 @@ import pytest
 from driftload.plans import checkpoints, records
 from driftload.plans.destination import DEDUPE_DESTINATION_SQL, first_load_per_message
 
-TABLES = ["shard_records", "consumer_checkpoints", "loaded_rows"]
+TABLES = ["shard_records", "consumer_checkpoints", "loaded_rows", "job_configs"]
 
 
 def _duck(folder: str, sql: str) -> list[tuple]:
@@ -37,6 +37,7 @@ def _norm(rows):
     "job,sql",
     [
         (records.shard_skew, records.SHARD_SKEW_SQL),
+        (records.stream_throughput, records.STREAM_THROUGHPUT_SQL),
         (records.hot_partition_keys, records.HOT_PARTITION_KEYS_SQL),
         (records.redelivered_records, records.REDELIVERED_RECORDS_SQL),
         (records.validate_envelope, records.VALIDATE_ENVELOPE_SQL),
