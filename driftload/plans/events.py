@@ -19,9 +19,10 @@ def shard_events(spark: SparkSession, folder: str, stream: str | None = None) ->
     return explode_events(screen(recs))
 
 
-def event_attribute_values(events: DataFrame, names: list[str]) -> DataFrame:
+def event_attribute_values(events: DataFrame, names: list[str], kinds: bool = False) -> DataFrame:
     """For each event, the canonical texts of the named top-level attributes as columns
-    (NULL when absent or null). One pass over the event, no join."""
+    (NULL when absent, null or an empty object), with ``kinds`` also their JSON types as
+    ``<name>_kind``. One pass over the event, no join."""
     members = F.try_variant_get(F.col("event"), "$", "map<string,variant>")
     out = events
     for n in names:
@@ -30,8 +31,10 @@ def event_attribute_values(events: DataFrame, names: list[str]) -> DataFrame:
     for n in names:
         out = out.withColumn(f"_j_{n}", F.to_json(F.col(f"_v_{n}"))).withColumn(f"_j_{n}", without_exponents(F.col(f"_j_{n}")))
         out = out.withColumn(f"_k_{n}", kind_of_json(F.col(f"_j_{n}")))
-        out = out.withColumn(n, text_of_json(F.col(f"_v_{n}"), F.col(f"_j_{n}"), F.col(f"_k_{n}")))
-        out = out.drop(f"_v_{n}", f"_j_{n}", f"_k_{n}")
+        text = text_of_json(F.col(f"_v_{n}"), F.col(f"_j_{n}"), F.col(f"_k_{n}"))
+        out = out.withColumn(n, F.when(F.col(f"_j_{n}") != "{}", text))
+        out = out.withColumnRenamed(f"_k_{n}", f"{n}_kind") if kinds else out.drop(f"_k_{n}")
+        out = out.drop(f"_v_{n}", f"_j_{n}")
     return out
 
 
