@@ -167,7 +167,8 @@ class BatchLoader:
                     "reason", F.lit(REJECT_BAD_VALUE)
                 )
             )
-        return out.dropDuplicates(["event_ref"])
+        # Of an event with both defects the missing key counts; its reason sorts last.
+        return out.groupBy("event_ref", "record_ref").agg(F.max("reason").alias("reason"))
 
     def _record_rejects(self, t, bad: DataFrame | None) -> DataFrame:
         keep = [c for c in self.settings.record_key]
