@@ -26,9 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from driftload.llm.storage import filesystem, written
+from driftload.llm.storage import filesystem
 from driftload.llm.text import slices
-from driftload.session import scratch_folder
+from driftload.session import scratch_folder, written
 
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # Characters below this are split here; texts with others are split by the tokenizer itself.

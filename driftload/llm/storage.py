@@ -1,24 +1,10 @@
-"""Intermediate tables and files in the folder that all executors share."""
+"""Files in the folder that all executors share."""
 
 from __future__ import annotations
 
 import os
 
 from pyarrow import fs
-from pyspark.sql import DataFrame
-
-from driftload.session import scratch_folder
-
-
-def written(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written as Parquet below the shared checkpoint folder and read again.
-
-    Cuts the lineage: a lost executor costs only the tasks that read the table, and steps that
-    use the rows several times see the same rows.
-    """
-    path = scratch_folder(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def filesystem(uri: str) -> tuple[fs.FileSystem, str]:

@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftload.llm.storage import filesystem, written
-from driftload.session import scratch_folder
+from driftload.llm.storage import filesystem
+from driftload.session import scratch_folder, written
 
 CHUNK_BYTES = 1 << 20
 # An archive file is closed once it holds this many bytes.
