@@ -1,16 +1,21 @@
 """Find licence notices in documents: fixed phrases, and notices that an exact set-similarity join matches.
 
-The join finds every text block that holds at least a given share of a notice's distinct words. Words are ordered
+The join finds every text block that holds at least a given share of a notice's distinct words. Blocks slide over
+the words of the whole text one by one, wherever its lines end, and are twice as long as the notice, so a notice is
+found when it is wrapped, indented or interspersed with other words. Words are ordered
 by how often they occur in the whole corpus, the rarest first. A block that misses all of a notice's first
-words in that order (its prefix) misses too many words, so only blocks around prefix words are looked
-at. Of these, blocks too short to qualify fall to the length filter, and blocks whose first match comes so late in
+words in that order (its prefix) misses too many words, so only the text around prefix words is looked
+at. Of this, stretches too short to qualify fall to the length filter, and stretches whose first match comes so late in
 the order that too few words remain fall to the positional filter. What is left is compared in full.
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
+from collections import Counter, deque
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -37,18 +42,34 @@ NOTICES = [
     ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
 ]
 
-# A block is a line; a longer line is cut into blocks of this many words, each starting half a block after the last.
-BLOCK_WORDS = 64
+# Words in a block per word of the notice.
+BLOCK_LENGTHS = 2
 
 
-def notice_words(notices: list[tuple[str, str]]) -> list[tuple[str, list[bytes]]]:
-    """Each notice's label and distinct words. A notice must fit into half a block, so that some block holds it whole."""
+@dataclass
+class Notice:
+    """A notice's label, its distinct words, how many of them a block needs, and the length of a block."""
+
+    label: str
+    words: list[bytes]
+    needed: int
+    block: int
+
+    @property
+    def prefix(self) -> list[bytes]:
+        """The first words, of which a block must hold one."""
+        return self.words[: len(self.words) - self.needed + 1]
+
+
+def prepared(notices: list[tuple[str, str]], threshold: float) -> list[Notice]:
+    """The notices, of any length, as they are sought."""
     out = []
     for label, text in notices:
         words = plain_words(text.lower().encode(), ALPHANUMERIC)
-        if not 0 < len(words) <= BLOCK_WORDS // 2:
-            raise ValueError(f"a notice needs 1 to {BLOCK_WORDS // 2} words: {text!r}")
-        out.append((label, sorted(set(words))))
+        if not words:
+            raise ValueError(f"a notice needs words: {text!r}")
+        distinct = sorted(set(words))
+        out.append(Notice(label, distinct, max(1, math.ceil(threshold * len(distinct) - 1e-9)), BLOCK_LENGTHS * len(words)))
     return out
 
 
@@ -76,39 +97,73 @@ def corpus_counts(texts: DataFrame, words: list[bytes]) -> dict[bytes, int]:
     return counts
 
 
-def blocks(text: bytes) -> Iterator[list[bytes]]:
-    """The text blocks of a text, as words."""
-    for line in text.split(b"\n"):
-        words = plain_words(line, ALPHANUMERIC)
-        for at in range(0, max(1, len(words) - BLOCK_WORDS // 2), BLOCK_WORDS // 2):
-            yield words[at : at + BLOCK_WORDS]
+def stretches(places: list[int], block: int) -> Iterator[tuple[int, int]]:
+    """Start and end of the text that blocks around these places cover; where they overlap, as one."""
+    start = end = None
+    for at in places:
+        if end is None or at - block + 1 > end:
+            if end is not None:
+                yield start, end
+            start = max(0, at - block + 1)
+        end = at + block
+    if end is not None:
+        yield start, end
 
 
-def containment(words: list[bytes], notice: list[bytes], threshold: float) -> float:
-    """The share of the notice's words (rarest first) in a block, or 0 if it is below the threshold."""
-    needed = math.ceil(threshold * len(notice) - 1e-9)
-    if len(words) < needed:  # length filter
-        return 0.0
-    block = set(words)
-    first = next((i for i, w in enumerate(notice) if w in block), len(notice))
-    if len(notice) - first < needed:  # prefix and positional filter
-        return 0.0
-    shared = sum(w in block for w in notice[first:])
-    return shared / len(notice) if shared >= needed else 0.0
+def may_match(words: list[bytes], notice: Notice) -> bool:
+    """Whether a stretch passes the length and positional filters."""
+    if len(words) < notice.needed:
+        return False
+    held = set(words)
+    first = next((i for i, w in enumerate(notice.words) if w in held), len(notice.words))
+    return len(notice.words) - first >= notice.needed
+
+
+def matches(words: list[bytes], near: list[int], notice: Notice) -> list[tuple[int, int, int]]:
+    """First word, last word and number of the notice's distinct words, for each last word of a block that holds enough of them.
+
+    ``near`` has the places of prefix words. Each match is as short as its last word allows, and both its ends rise.
+    """
+    own, prefix, out = set(notice.words), set(notice.prefix), []
+    for start, end in stretches([i for i in near if words[i] in prefix], notice.block):
+        if not may_match(stretch := words[start:end], notice):
+            continue
+        held, counts = deque(), Counter()
+        for i, w in enumerate(stretch, start):
+            if w not in own:
+                continue
+            held.append(i)
+            counts[w] += 1
+            while held[0] <= i - notice.block or counts[words[held[0]]] > 1:
+                gone = words[held.popleft()]
+                counts[gone] -= 1
+                if not counts[gone]:
+                    del counts[gone]
+            if len(counts) >= notice.needed:
+                out.append((held[0], i, len(counts)))
+    return out
+
+
+def covered(match: tuple[int, int, int], longer: list[tuple[int, int, int]]) -> bool:
+    """Whether one of the longer notice's matches holds the whole match."""
+    at = bisect_left(longer, match[1], key=lambda m: m[1])
+    return at < len(longer) and longer[at][0] <= match[0]
 
 
 def scan(docs: DataFrame, notices: list[tuple[str, str]], phrases: dict[str, str], id_column: str = "doc_id", text_column: str = "text", threshold: float = 0.9) -> DataFrame:
     """Per row: the id, the number of words, where phrases stand and their labels, all labels, and a score.
 
-    A notice whose words are all part of a longer one that the same block matches gives no label.
+    A notice whose words are all part of a longer one that matches at the same place gives no label.
     ``score`` is 1 for a phrase, else the highest containment of a notice that meets the threshold,
     else 0. Null texts are empty; null ids and repeated rows stay as they are.
     """
     narrow = docs.select(F.col(id_column).cast("bigint"), F.col(text_column).cast("binary"))
-    named = notice_words(notices)
-    counts = corpus_counts(narrow.select(text_column), sorted({w for _, words in named for w in words}))
-    ordered = [(label, sorted(words, key=lambda w: (counts[w], w))) for label, words in named]
-    prefix = {w for _, words in ordered for w in words[: len(words) - math.ceil(threshold * len(words) - 1e-9) + 1]}
+    named = prepared(notices, threshold)
+    counts = corpus_counts(narrow.select(text_column), sorted({w for n in named for w in n.words}))
+    for notice in named:
+        notice.words.sort(key=lambda w: (counts[w], w))
+    prefix = {w for n in named for w in n.prefix}
+    longer = [[k for k, other in enumerate(named) if set(n.words) < set(other.words)] for n in named]
     sought = [(plain_words(p.encode(), ALPHANUMERIC), label) for p, label in phrases.items()]
     triggers = np.unique(hashes_of(sorted(prefix | {words[-2 if len(words) > 1 else -1] for words, _ in sought})))
 
@@ -120,12 +175,12 @@ def scan(docs: DataFrame, notices: list[tuple[str, str]], phrases: dict[str, str
             places += at
             base |= {label} if at else set()
         labels, score = set(base), float(bool(base))
-        for block in blocks(text):
-            if prefix.isdisjoint(block):
-                continue
-            met = [(label, set(notice), share) for label, notice in ordered if (share := containment(block, notice, threshold))]
-            labels |= {label for label, notice, _ in met if not any(notice < longer for _, longer, _ in met)}
-            score = max([score, *(share for *_, share in met)])
+        near = [i for i, w in enumerate(words) if w in prefix]
+        met = [matches(words, near, n) for n in named]
+        for notice, own, others in zip(named, met, longer, strict=True):
+            if any(not any(covered(m, met[k]) for k in others) for m in own):
+                labels.add(notice.label)
+            score = max([score, *(n / len(notice.words) for *_, n in own)])
         return len(places), min(places, default=None), max(places, default=None), ",".join(sorted(base)), ",".join(sorted(labels)), score
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -176,3 +176,21 @@ def test_licence_notices(spark):
     assert found[2] == (9, 0, None, None, "", "cc-by-nc", 1.0)
     assert found[3] == found[3][:1] + (0, None, None, "", "", 0.0) and found[5][-2] == ""
     assert found[4][:4] == (60_003, 1, 30_000, 30_000)
+
+
+def test_licence_notices_across_lines(spark):
+    whole = " ".join(f"clause{i % 90} term{i}" for i in range(400))  # a made-up licence of 800 words
+    notices = [*licenses.NOTICES, ("whole", whole)]
+    by, share_alike = "Licensed under CC BY 4.0", "Licensed under CC BY-SA 4.0"
+    texts = {
+        "mpl": "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy was not distributed */",
+        "bsd": "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that the following conditions\n# are met:",
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the Software)",
+        "whole": LONG + "\n" + whole.replace(" clause7 ", "\n\n") + "\n" + LONG,
+        "cc-by-sa": share_alike.replace(" ", "\n"),
+        "cc-by,cc-by-sa": f"{by}\n{share_alike}",
+        "": "mozilla public license " + LONG + " this source code form is subject to the terms of the v 2 0",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts.values())), "doc_id bigint, text string")
+    found = {r["doc_id"]: r["labels"] for r in licenses.scan(docs, notices, licenses.PHRASES).collect()}
+    assert [found[i] for i in range(len(texts))] == list(texts)
