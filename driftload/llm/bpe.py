@@ -31,7 +31,7 @@ from driftload.llm.text import slices
 from driftload.session import scratch_folder, written
 
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-# Characters below this are split here; texts with others are split by the tokenizer itself.
+# Characters below this are split here; texts that hold others once lower-cased are split by the tokenizer itself.
 PLAIN_BELOW = 0x250
 # A block of documents is closed when it holds this many words.
 BLOCK_WORDS = 1 << 20
@@ -74,8 +74,9 @@ def word_splitter(tokenizer: Tokenizer) -> Callable[[str], list[str]]:
     def split(text: str) -> list[str]:
         if special and any(s in text for s in special):
             return [w for part in cut.split(text) for w in ([part] if part in special else split(part))]
-        if plain(text):
-            return words(unicodedata.normalize("NFC", text).lower())
+        lowered = unicodedata.normalize("NFC", text).lower()  # a small letter can lie beyond where its capital doesn't
+        if plain(lowered):
+            return words(lowered)
         text = tokenizer.normalizer.normalize_str(text)
         return [text[s:e] for _, (s, e) in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 

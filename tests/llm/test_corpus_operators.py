@@ -102,6 +102,16 @@ def test_tokens_equal_those_of_the_whole_text(docs):
         assert found[i]["text"] == whole.decode(ids, skip_special_tokens=False)
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the tokenizer file")
+def test_words_with_any_latin_character_are_split_as_in_the_whole_text():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        whole = bpe.load(f.read())
+    split = bpe.word_splitter(whole)
+    for text in ["Əli", *(f"{chr(c)}li a{chr(c)}b {chr(c)}" for c in range(0x250))]:
+        ids = [i for word in split(text) for i in whole.encode(word, add_special_tokens=False).ids]
+        assert ids == whole.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
 def test_archives_round_trip_in_chunks(spark, tmp_path):
     payloads = {1: b"same", 2: b"same", 3: b"", 4: None, 5: bytes(range(256)) * 40, 6: b"\r\n\r\nWARC/1.1\r\n"}
     rows = spark.createDataFrame([(k, "http://made.up/ page", v) for k, v in payloads.items()], "id bigint, url string, payload binary")
