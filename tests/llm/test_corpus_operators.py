@@ -179,6 +179,13 @@ def test_language_model_sums_to_one_and_beats_unigrams(spark):
     assert sum(rows[i]["score"] for i in range(50, 60)) > sum(rows[i]["base_score"] for i in range(50, 60))
 
 
+def test_document_scores_see_two_words_of_context(spark, tmp_path):
+    texts = [*["a x b", "c x d"] * 100, "a x d"]  # after x alone, b and d are as likely
+    spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r["doc_id"]: r["score"] for r in kneser_ney.document_scores(spark, str(tmp_path)).collect()}
+    assert found[0] > found[200] + 0.5
+
+
 def test_licence_notices(spark):
     rows = [(1, "MIT License\nand the Apache-License"), (2, "Text.\nLicensed under CC BY-NC 4.0.\nMore"), (3, None), (4, LONG + " general public license " + LONG), (5, "licensed under by")]
     found = {r[0]: tuple(r)[1:] for r in licenses.scan(spark.createDataFrame(rows, "doc_id bigint, text string"), licenses.NOTICES, licenses.PHRASES).collect()}
