@@ -96,6 +96,28 @@ def _last_position(path: str, files: list[str]) -> str:
     return best
 
 
+def _in_order(dataset, flt):
+    """The dataset's row groups with matching records, in lists to be read one after another.
+
+    Row groups whose positions overlap share a list, so sorting each list's records puts all in stream order.
+    """
+    groups = []
+    for fragment in dataset.get_fragments(filter=flt):
+        for group in fragment.split_by_row_group(filter=flt):
+            known = (group.row_groups[0].statistics or {}).get("_pos")
+            # Without statistics a group may hold any position; ";" sorts after every position.
+            groups.append((known["min"], known["max"], group) if known else (BEFORE_FIRST, ";", group))
+    together, last = [], BEFORE_FIRST
+    for least, most, group in sorted(groups, key=lambda g: g[:2]):
+        if together and least > last:
+            yield together
+            together = []
+        together.append(group)
+        last = max(last, most)
+    if together:
+        yield together
+
+
 class ShardStreamReader(DataSourceStreamReader):
     """Per-shard offsets over the recorded stream; one read partition per shard and batch."""
 
@@ -138,8 +160,10 @@ class ShardStreamReader(DataSourceStreamReader):
         return parts
 
     def read(self, partition: ShardSlice):
-        """The shard's records in (after, upto], in stream order, as Arrow batches."""
-        import pyarrow as pa
+        """The shard's records in (after, upto], in stream order, as Arrow batches.
+
+        Only row groups whose positions overlap are in memory at once.
+        """
         import pyarrow.compute as pc
         import pyarrow.dataset as ds
 
@@ -149,8 +173,15 @@ class ShardStreamReader(DataSourceStreamReader):
         if self.stream:
             flt = flt & (pc.field("stream_name") == self.stream)
         cols = ["stream_name", "sequence_number", "sub_sequence_number", "partition_key", "arrival_ts", "payload", "_pos"]
-        table = dataset.to_table(columns=cols, filter=flt).sort_by("_pos")
-        shard = pa.array([partition.shard_id] * table.num_rows, pa.string())
+        for groups in _in_order(dataset, flt):
+            some = ds.FileSystemDataset(groups, dataset.schema, dataset.format, filesystem)
+            yield from self._records(some.to_table(columns=cols, filter=flt).sort_by("_pos"), partition.shard_id)
+
+    def _records(self, table, shard_id: str):
+        """Arrow batches of the table's rows with the envelope schema."""
+        import pyarrow as pa
+
+        shard = pa.array([shard_id] * table.num_rows, pa.string())
         out = pa.table(
             {
                 "stream_name": table["stream_name"].cast(pa.string()),
@@ -162,7 +193,7 @@ class ShardStreamReader(DataSourceStreamReader):
                 "payload": table["payload"].cast(pa.binary()),
             }
         )
-        yield from out.to_batches()
+        return out.to_batches()
 
     def commit(self, end: dict) -> None:
         pass

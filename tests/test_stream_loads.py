@@ -3,11 +3,14 @@
 import datetime
 import json
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from driftload.operators.evolution import CatalogTable
 from driftload.plans.events import event_time
+from driftload.sources.shard_stream import ShardStreamReader, position
 from driftload.streaming.loader import BatchLoader, LoadSettings
 from driftload.streaming.runner import load_available
 
@@ -58,3 +61,16 @@ def test_event_times_with_long_fractions_and_long_milliseconds(spark):
     rows = [("2026-03-02T10:00:00.123456789Z", "string"), ("2026-03-02T10:00:00.5+01:00", "string"), ("1000000000000000", "integer"), ("9" * 30, "integer")]
     micros = spark.createDataFrame(rows, "text string, kind string").select(F.unix_micros(event_time(F.col("text"), F.col("kind")))).collect()
     assert [m[0] for m in micros] == [1772445600123456, 1772442000500000, 10**18, None]
+
+
+def test_a_shard_is_read_piece_by_piece_in_stream_order(tmp_path):
+    shard = tmp_path / "shard_id=s-1"
+    shard.mkdir()
+    for name, numbers in {"b": range(500), "a": range(500, 900), "c": range(890, 1000)}.items():  # the last two overlap
+        rows = [{"stream_name": "web", "sequence_number": str(n), "sub_sequence_number": 0, "partition_key": "k", "arrival_ts": NOW, "payload": b"{}", "_pos": position(str(n), 0)} for n in numbers]
+        pq.write_table(pa.Table.from_pylist(rows), shard / f"{name}.parquet", row_group_size=50)
+    reader = ShardStreamReader({"path": str(tmp_path)})
+    (part,) = reader.partitions({"s-1": position("9", 0)}, reader.latestOffset())
+    batches = list(reader.read(part))
+    assert [int(n) for b in batches for n in b["sequence_number"].to_pylist()] == sorted([*range(10, 1000), *range(890, 900)])
+    assert max(map(len, batches)) <= 150
