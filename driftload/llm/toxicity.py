@@ -1,17 +1,19 @@
 """Find toxic documents by comparing two language models: one of toxic text, one of ordinary text.
 
 Both are Kneser-Ney models of the letters of a word, so inflected and compound forms of an insult are known by their stem. Each
-class has its own counts of the longest letter sequences. What a class hasn't seen is left to shorter sequences, whose
-counts both classes share, so a rare word is hardly evidence for either. A word's two log-likelihoods are divided by
-its length, and a document is as toxic as its most toxic word: insults stand out in long texts too.
+class has its own counts of a letter after all those before it. What a class hasn't seen is left to shorter sequences, whose
+counts both classes share, so a rare word is hardly evidence for either.
+
+A word's evidence is the difference of its two log-likelihoods. A document is judged by its three strongest words and by all
+strong evidence over its length, since a long text holds more words that look toxic by chance.
 
 Letters are counted in Spark. The labelled documents learned from are limited in number, and so is the model,
-which every task holds. A quarter of them isn't counted but used to turn differences of likelihood into probabilities.
+which every task holds. A quarter of them isn't counted but used to turn evidence into probabilities.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,17 +21,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftload.llm.text import slices, text_bytes
+from driftload.llm.text import BASE, mix, slices, text_bytes
 
-# Bytes of a letter sequence, the predicted one included; 8 at most.
-SPAN = 5
+# Bytes of a letter sequence, the predicted one included. Nearly all words fit in whole.
+SPAN = 12
 # Labelled documents that are learned from at most, chosen by a hash of their id.
-TRAINING_ROWS = 20_000
+TRAINING_ROWS = 10_000
 # One in so many labelled documents is kept for the probabilities.
 CALIBRATION_SHARE = 4
 # Bytes of one text whose words are taken at a time, and words held before they are looked up.
 PIECE_BYTES = 1 << 22
-HELD_WORDS = 1 << 20
+HELD_WORDS = 1 << 19
+# Words that are strong evidence are this much likelier in toxic text, as a log ratio; the strongest of them count by themselves.
+STRONG = 3.0
+STRONGEST = 3
+# Words added to every length, so that a few words don't say as much as many.
+SHORT = 20
 
 _SPACE = 0x20
 _WORD_BYTES = bytes(b if b >= 0x80 or chr(b).isalnum() else _SPACE for b in range(256))
@@ -56,20 +63,35 @@ def words_of(column: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
         yield pa.array(words, pa.binary()), np.repeat(rows, counts)
 
 
-def sequences(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For each letter of every word, and its end, that byte below the bytes before it in one number; and where each word starts."""
-    data, offsets = text_bytes(words)
-    n, pad = np.diff(offsets), SPAN - 1
-    at = np.concatenate([[0], np.cumsum(n + pad + 1)])
-    padded = np.zeros(at[-1], np.uint64)
-    padded[at[1:] - 1] = _SPACE
-    padded[np.arange(len(data)) + np.repeat(pad + at[:-1] - offsets[:-1], n)] = data
-    keys = np.zeros(len(padded), np.uint64)
-    for back in range(SPAN):
-        keys[back:] |= padded[: len(padded) - back] << np.uint64(8 * back)
-    is_letter = np.ones(len(padded), bool)
-    is_letter[(at[:-1, None] + np.arange(pad)).reshape(-1)] = False
-    return keys[is_letter], at[:-1] - np.arange(len(n)) * pad
+class Letters:
+    """Every letter of some words, and the end of each word, with the letters before it in the same word.
+
+    ``sequence`` and ``context`` are hashes of the last ``SPAN`` bytes with and without the letter itself; ``starts`` tells where each word begins.
+    """
+
+    def __init__(self, words: pa.Array):
+        data, offsets = text_bytes(words)
+        n, pad = np.diff(offsets), SPAN - 1
+        at = np.concatenate([[0], np.cumsum(n + pad + 1)])
+        self.padded = np.zeros(at[-1], np.uint8)
+        self.padded[at[1:] - 1] = _SPACE
+        self.padded[np.arange(len(data)) + np.repeat(pad + at[:-1] - offsets[:-1], n)] = data
+        is_letter = np.ones(len(self.padded), bool)
+        is_letter[(at[:-1, None] + np.arange(pad)).reshape(-1)] = False
+        self.places, self.starts = np.flatnonzero(is_letter), at[:-1] - np.arange(len(n)) * pad
+        self.sequence, self.context = hashes(lambda back: self.padded[self.places - back], SPAN)
+
+    def windows(self, which: np.ndarray) -> np.ndarray:
+        """The ``SPAN`` bytes up to some of the letters, the last first, a row for each."""
+        return np.stack([self.padded[self.places[which] - back] for back in range(SPAN)], axis=1)
+
+
+def hashes(byte: Callable[[int], np.ndarray], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of ``size`` bytes, of which ``byte`` gives the one so many places back, and of the same without the last."""
+    before = np.zeros(len(byte(0)), np.uint64)
+    for back in range(size - 1, 0, -1):
+        before = before * np.uint64(BASE) + byte(back) + np.uint64(1)
+    return mix(before * np.uint64(BASE) + byte(0) + np.uint64(1)), mix(before)
 
 
 def summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -94,20 +116,22 @@ def discount(counts: np.ndarray) -> float:
     return once / (once + 2 * twice) if once and twice else 0.5
 
 
-def backoff(keys: np.ndarray) -> np.ndarray:
+def backoff(windows: np.ndarray) -> np.ndarray:
     """Each sequence's last byte after all but the first byte before it, by how many longer sequences hold it in either class."""
-    levels, level = [], keys
+    levels, level = [], windows
     for size in range(SPAN - 1, 0, -1):
-        level, wider = summed(level & np.uint64((1 << 8 * size) - 1), np.ones((1, len(level)), np.int64))
-        levels.append((size, level, wider[0]))
-    shorter, p = np.zeros(1, np.uint64), np.full(1, 1 / 256)
-    for size, level, wider in reversed(levels):
-        before = level >> np.uint64(8)
+        keys, _ = hashes(lambda back: level[:, back], size)
+        keys, at, wider = np.unique(keys, return_index=True, return_counts=True)
+        level = level[at]
+        levels.append((size, keys, wider, level))
+    shorter, p = np.zeros(0, np.uint64), np.zeros(0)
+    for size, keys, wider, level in reversed(levels):
+        _, before = hashes(lambda back: level[:, back], size)
         (total, kinds), _ = looked_up(*summed(before, np.stack([wider, np.ones_like(wider)])), before)
-        below, _ = looked_up(shorter, p, level & np.uint64((1 << 8 * (size - 1)) - 1))
+        below = looked_up(shorter, p, hashes(lambda back: level[:, back], size - 1)[0])[0] if size > 1 else 1 / 256
         d = discount(wider)
-        shorter, p = level, (np.maximum(wider - d, 0) + d * kinds * below) / total
-    return looked_up(shorter, p, keys & np.uint64((1 << 8 * (SPAN - 1)) - 1))[0]
+        shorter, p = keys, (np.maximum(wider - d, 0) + d * kinds * below) / total
+    return looked_up(shorter, p, hashes(lambda back: windows[:, back], SPAN - 1)[0])[0]
 
 
 @dataclass
@@ -118,25 +142,23 @@ class Comparison:
     ratios: np.ndarray
     contexts: np.ndarray
     context_ratios: np.ndarray
-    slope: float = 0.0
-    middle: float = 0.0
+    weights: np.ndarray
 
     def of_words(self, words: pa.Array) -> np.ndarray:
-        """The difference of each word's two log-likelihoods, divided by its length."""
-        keys, starts = sequences(words)
-        ratio, known = looked_up(self.sequences, self.ratios, keys)
-        rest, _ = looked_up(self.contexts, self.context_ratios, keys[~known] >> np.uint64(8))
-        ratio[~known] = rest
-        return np.add.reduceat(ratio, starts) / np.diff(np.append(starts, len(ratio)))
+        """The difference of each word's two log-likelihoods."""
+        letters = Letters(words)
+        ratio, known = looked_up(self.sequences, self.ratios, letters.sequence)
+        ratio[~known] = looked_up(self.contexts, self.context_ratios, letters.context[~known])[0]
+        return np.add.reduceat(ratio, letters.starts) if len(words) else ratio
 
-    def probability(self, evidence: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * (evidence - self.middle), -30, 30)))
+    def probability(self, measures: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(measures @ self.weights[:-1] + self.weights[-1], -30, 30)))
 
 
-def compare(keys: np.ndarray, ordinary: np.ndarray, toxic: np.ndarray) -> Comparison:
-    """Both models, from each distinct sequence's counts in the two classes."""
-    before, shared = keys >> np.uint64(8), backoff(keys)
-    seen, left = [], []
+def compare(windows: np.ndarray, ordinary: np.ndarray, toxic: np.ndarray) -> Comparison:
+    """Both models, from each distinct sequence's bytes and its counts in the two classes."""
+    keys, before = hashes(lambda back: windows[:, back], SPAN)
+    shared, seen, left = backoff(windows), [], []
     for counts in (ordinary, toxic):
         d = discount(counts)
         contexts, sums = summed(before, np.stack([counts, counts > 0]).astype(np.int64))
@@ -144,26 +166,24 @@ def compare(keys: np.ndarray, ordinary: np.ndarray, toxic: np.ndarray) -> Compar
         freed = np.where(total > 0, d * kinds / np.maximum(total, 1), 1)
         seen.append(np.log(np.maximum(counts - d, 0) / np.maximum(total, 1) + freed * shared))
         left.append(np.log(np.where(sums[0] > 0, d * sums[1] / np.maximum(sums[0], 1), 1)))
-    return Comparison(keys, seen[1] - seen[0], contexts, left[1] - left[0])
+    order = np.argsort(keys)
+    return Comparison(keys[order], (seen[1] - seen[0])[order].astype(np.float32), contexts, (left[1] - left[0]).astype(np.float32), np.zeros(4))
 
 
-def calibrated(model: Comparison, evidence: np.ndarray, is_toxic: np.ndarray, steps: int = 50, ridge: float = 1e-3) -> Comparison:
-    """The model with a logistic curve through labelled evidence, fitted by Newton's method; with one class only, a flat one."""
+def fitted(measures: np.ndarray, is_toxic: np.ndarray, steps: int = 50, ridge: float = 1e-3) -> np.ndarray:
+    """The weights of a logistic regression, by Newton's method. With one class only they say its smoothed share."""
     y = is_toxic.astype(float)
     if not 0 < y.sum() < len(y):
         rate = (y.sum() + 0.5) / (len(y) + 1) if len(y) else 0.1
-        model.slope, model.middle = 1e-9, -np.log(rate / (1 - rate)) * 1e9
-        return model
-    centre, scale = evidence.mean(), evidence.std() + 1e-9
-    x = np.stack([(evidence - centre) / scale, np.ones(len(y))])
-    w = np.zeros(2)
+        return np.array([0.0] * measures.shape[1] + [np.log(rate / (1 - rate))])
+    centre, scale = measures.mean(axis=0), measures.std(axis=0) + 1e-9
+    x = np.concatenate([(measures - centre) / scale, np.ones((len(y), 1))], axis=1)
+    pull = np.array([ridge] * measures.shape[1] + [1e-9])
+    w = np.zeros(x.shape[1])
     for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(w @ x, -30, 30)))
-        curve = (x * (p * (1 - p) + 1e-9)) @ x.T / len(y) + np.diag([ridge, 1e-9])
-        w -= np.linalg.solve(curve, x @ (p - y) / len(y) + np.array([ridge, 0]) * w)
-    model.slope = max(w[0] / scale, 1e-9)
-    model.middle = centre - w[1] / model.slope
-    return model
+        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+        w -= np.linalg.solve((x.T * (p * (1 - p) + 1e-9)) @ x / len(y) + np.diag(pull), x.T @ (p - y) / len(y) + pull * w)
+    return np.append(w[:-1] / scale, w[-1] - (w[:-1] / scale) @ centre)
 
 
 def learn(docs: DataFrame, labels: DataFrame, most_rows: int = TRAINING_ROWS) -> Comparison:
@@ -177,50 +197,66 @@ def learn(docs: DataFrame, labels: DataFrame, most_rows: int = TRAINING_ROWS) ->
     is_kept = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(CALIBRATION_SHARE)) == 0
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = np.zeros(0, np.uint64), np.zeros((2, 0), np.int64)
         for batch in slices(batches, 0):
-            toxic = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
+            is_toxic = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
             for words, rows in words_of(batch.column(0)):
-                found, starts = sequences(words)
-                own = np.repeat(toxic[rows], np.diff(np.append(starts, len(found))))
-                keys, counts = summed(np.concatenate([keys, found]), np.concatenate([counts, np.stack([~own, own]).astype(np.int64)], axis=1))
-        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), *map(pa.array, counts)], ["key", "ordinary", "toxic"])
-
-    counted = texts.where(~is_kept).select("text", "_toxic").mapInArrow(count, "key bigint, ordinary bigint, toxic bigint")
-    sums = counted.groupBy("key").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")).toArrow()
-    keys = sums["key"].to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    model = compare(keys[order], sums["ordinary"].to_numpy()[order], sums["toxic"].to_numpy()[order])
-    kept = evidence(texts.where(is_kept), model, ["_toxic"]).select("_toxic", "evidence").toArrow()
-    return calibrated(model, kept["evidence"].to_numpy(), kept["_toxic"].to_numpy())
+                distinct = words.dictionary_encode()
+                number, own = distinct.indices.to_numpy(), is_toxic[rows]
+                letters = Letters(distinct.dictionary)
+                _, first, same = np.unique(letters.sequence, return_index=True, return_inverse=True)
+                lengths = np.diff(np.append(letters.starts, len(letters.sequence)))
+                counts = [np.bincount(same, np.repeat(np.bincount(number[w], minlength=len(distinct.dictionary)), lengths)).astype(np.int64) for w in (~own, own)]
+                ends = pa.array(np.arange(len(first) + 1, dtype=np.int32) * SPAN)
+                windows = pa.Array.from_buffers(pa.binary(), len(first), [None, ends.buffers()[1], pa.py_buffer(letters.windows(first).tobytes())])
+                yield pa.RecordBatch.from_arrays([windows, *map(pa.array, counts)], ["window", "ordinary", "toxic"])
+
+    counted = texts.where(~is_kept).select("text", "_toxic").mapInArrow(count, "window binary, ordinary bigint, toxic bigint")
+    sums = counted.groupBy("window").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")).toArrow()
+    windows = text_bytes(sums["window"].combine_chunks())[0].reshape(-1, SPAN)
+    model = compare(windows, sums["ordinary"].to_numpy(), sums["toxic"].to_numpy())
+    kept = evidence(texts.where(is_kept), model, ["_toxic"]).select("_toxic", *MEASURES).toArrow()
+    model.weights = fitted(np.stack([kept[m].to_numpy() for m in MEASURES], axis=1), kept["_toxic"].to_numpy())
+    return model
+
+
+MEASURES = ["strongest", "density", "length"]
 
 
 def evidence(docs: DataFrame, model: Comparison, keys: list[str]) -> DataFrame:
-    """``keys`` of every row, ``evidence`` (the highest log ratio of a word; 0 at least), that ``word`` and its ``probability``."""
+    """``keys`` of every row, the evidence in its text, its most toxic ``word`` and its ``probability``.
+
+    ``strongest`` is the mean of the three highest log ratios of a word, ``density`` what strong ones exceed ``STRONG`` by over the number of words,
+    ``length`` the logarithm of that number.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, len(keys)):
-            best, which = np.zeros(len(batch)), np.full(len(batch), None, object)
+            n = len(batch)
+            top, excess, count, which = np.zeros((n, STRONGEST)), np.zeros(n), np.zeros(n), np.full(n, None, object)
             for words, rows in words_of(batch.column(len(keys))):
                 distinct = words.dictionary_encode()
                 number = distinct.indices.to_numpy()
-                ratio = shared.value.of_words(distinct.dictionary)[number]
+                ratio = np.maximum(shared.value.of_words(distinct.dictionary), 0)[number]
+                excess += np.bincount(rows, np.maximum(ratio - STRONG, 0), n)
+                count += np.bincount(rows, minlength=n)
                 order = np.lexsort((-ratio, rows))
                 row, first = np.unique(rows[order], return_index=True)
-                top = order[first]
-                better = ratio[top] > best[row]
-                best[row[better]] = ratio[top[better]]
-                which[row[better]] = [str(distinct.dictionary[i].as_py(), "utf-8", "replace") for i in number[top[better]].tolist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(best), pa.array(which, pa.string()), pa.array(shared.value.probability(best))], [*keys, "evidence", "word", "probability"])
+                better = ratio[order[first]] > top[row, 0]
+                which[row[better]] = [str(distinct.dictionary[i].as_py(), "utf-8", "replace") for i in number[order[first[better]]].tolist()]
+                best = [np.where(first + i < np.append(first[1:], len(order)), ratio[order[np.minimum(first + i, len(order) - 1)]], 0) for i in range(STRONGEST)]
+                top[row] = -np.sort(-np.concatenate([top[row], np.stack(best, axis=1)], axis=1))[:, :STRONGEST]
+            measures = np.stack([top.mean(axis=1), excess / (count + SHORT), np.log(count + SHORT)], axis=1)
+            columns = [*map(pa.array, measures.T), pa.array(which, pa.string()), pa.array(shared.value.probability(measures))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *columns], [*keys, *MEASURES, "word", "probability"])
 
     narrow = docs.select(*keys, F.col("text").cast("binary").alias("text"))
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in narrow.schema.fields[:-1]]
-    return narrow.mapInArrow(run, ", ".join([*fields, "evidence double, word string, probability double"]))
+    return narrow.mapInArrow(run, ", ".join([*fields, *(f"{m} double" for m in MEASURES), "word string, probability double"]))
 
 
 def rate(docs: DataFrame, labels: DataFrame, most_rows: int = TRAINING_ROWS) -> DataFrame:
-    """``(doc_id, evidence, word, probability)`` for every row of ``docs``: how likely it is toxic, and its most toxic word.
+    """``(doc_id, strongest, density, length, word, probability)`` for every row of ``docs``: how likely it is toxic, and its most toxic word.
 
     Only texts are judged. Null and empty texts have no word and the lowest probability. Repeated rows each get a result.
     Without labels of both kinds all documents get the same probability.

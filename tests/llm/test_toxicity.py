@@ -18,7 +18,8 @@ def corpus():
     for i in range(900):
         words = ["".join(rng.choice(parts, rng.integers(1, 5))) for _ in range(rng.integers(5, 200))]
         if i % 6 == 0:
-            words[rng.integers(len(words))] = (rng.choice(STEMS) + rng.choice(ENDINGS)).upper()
+            for at in rng.integers(len(words), size=1 + len(words) // 40):
+                words[at] = (rng.choice(STEMS) + rng.choice(ENDINGS)).upper()
         texts.append(" ".join(words))
         labels.append((i, int(i % 6 == 0)))
     return texts, labels
@@ -27,7 +28,7 @@ def corpus():
 def test_held_out_insults_are_found_and_named(spark, corpus):
     texts, labels = corpus
     long = " ".join(texts[1:6] * 300)
-    odd = [(None, None), (1000, None), (1001, ""), (1002, " \n!"), (1003, long + " zwockhaft " + long), (1004, long)]
+    odd = [(None, None), (1000, None), (1001, ""), (1002, " \n!"), (1003, " zwockhaft ".join(texts[1:6] * 300)), (1004, long)]
     docs = spark.createDataFrame([*enumerate(texts), *odd], "doc_id bigint, text string").withColumn("toxic", F.lit("clashing")).withColumn("_toxic", F.lit(1))
     known = spark.createDataFrame([*labels[:600], (None, 1), (5, None), (0, 0)], "doc_id bigint, toxic int")
     found = {r["doc_id"]: r for r in toxicity.rate(docs, known).collect()}
@@ -48,9 +49,8 @@ def test_labels_of_one_kind_or_none(spark, corpus):
 
 
 def test_shared_probabilities_stay_within_one():
-    keys, starts = toxicity.sequences(pa.array([b"aba", b"abc", b"b", b"cab", b"abab"]))
-    assert starts.tolist() == [0, 4, 8, 10, 14] and len(keys) == len("aba abc b cab abab ")
-    keys = np.unique(keys)
-    shared = toxicity.backoff(keys)
-    context = keys >> np.uint64(8)
+    letters = toxicity.Letters(pa.array([b"aba", b"abc", b"b", b"cab", b"abab"]))
+    assert letters.starts.tolist() == [0, 4, 8, 10, 14] and len(letters.sequence) == len("aba abc b cab abab ")
+    distinct = np.unique(letters.sequence, return_index=True)[1]
+    shared, context = toxicity.backoff(letters.windows(distinct)), letters.context[distinct]
     assert (shared > 0).all() and all(shared[context == c].sum() <= 1 + 1e-9 for c in np.unique(context))
