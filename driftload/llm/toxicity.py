@@ -143,6 +143,7 @@ class Comparison:
     contexts: np.ndarray
     context_ratios: np.ndarray
     weights: np.ndarray
+    longest: float = 0.0
 
     def of_words(self, words: pa.Array) -> np.ndarray:
         """The difference of each word's two log-likelihoods."""
@@ -152,6 +153,8 @@ class Comparison:
         return np.add.reduceat(ratio, letters.starts) if len(words) else ratio
 
     def probability(self, measures: np.ndarray) -> np.ndarray:
+        """From a document's ``MEASURES``. Texts longer than any that weights were fitted to count as long as the longest of them."""
+        measures = np.minimum(measures, [np.inf, np.inf, self.longest])
         return 1 / (1 + np.exp(-np.clip(measures @ self.weights[:-1] + self.weights[-1], -30, 30)))
 
 
@@ -215,7 +218,8 @@ def learn(docs: DataFrame, labels: DataFrame, most_rows: int = TRAINING_ROWS) ->
     windows = text_bytes(sums["window"].combine_chunks())[0].reshape(-1, SPAN)
     model = compare(windows, sums["ordinary"].to_numpy(), sums["toxic"].to_numpy())
     kept = evidence(texts.where(is_kept), model, ["_toxic"]).select("_toxic", *MEASURES).toArrow()
-    model.weights = fitted(np.stack([kept[m].to_numpy() for m in MEASURES], axis=1), kept["_toxic"].to_numpy())
+    measures = np.stack([kept[m].to_numpy() for m in MEASURES], axis=1)
+    model.weights, model.longest = fitted(measures, kept["_toxic"].to_numpy()), float(measures[:, 2].max(initial=0))
     return model
 
 

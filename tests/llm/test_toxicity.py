@@ -28,7 +28,8 @@ def corpus():
 def test_held_out_insults_are_found_and_named(spark, corpus):
     texts, labels = corpus
     long = " ".join(texts[1:6] * 300)
-    odd = [(None, None), (1000, None), (1001, ""), (1002, " \n!"), (1003, " zwockhaft ".join(texts[1:6] * 300)), (1004, long)]
+    insulting = " ".join("zwockhaft" if i % 40 == 0 else w for i, w in enumerate(long.split()))
+    odd = [(None, None), (1000, None), (1001, ""), (1002, " \n!"), (1003, insulting), (1004, long)]
     docs = spark.createDataFrame([*enumerate(texts), *odd], "doc_id bigint, text string").withColumn("toxic", F.lit("clashing")).withColumn("_toxic", F.lit(1))
     known = spark.createDataFrame([*labels[:600], (None, 1), (5, None), (0, 0)], "doc_id bigint, toxic int")
     found = {r["doc_id"]: r for r in toxicity.rate(docs, known).collect()}
