@@ -2,15 +2,20 @@
 
 Flattening is per event: a path is a leaf in an event when its value there is not an object,
 so an attribute that is an object in one event and a string in the next gives leaves in the
-first and a whole value in the second. Any depth is reached, in one pass over the events.
+first and a whole value in the second. Any depth is reached.
+
+All cells of an event stay together in one array, so whatever concerns a whole event, such as two paths that
+reach one column name, is decided within its row, without a shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from driftload.functions.json_text import STRING_TOKEN, render
+from driftload.functions.json_text import STRING_TOKEN
 from driftload.operators.parsing import is_empty_object, is_object
 
 
@@ -65,58 +70,34 @@ def _all_leaves(path: Column, value: Column) -> Column:
     )
 
 
-def _expand(rows: DataFrame, keep: list[str]) -> DataFrame:
-    """Replace the objects of rows marked ``descend`` by their leaves, in one pipelined pass without a shuffle.
-
-    The first levels are exploded one after another, which compiles to plain loops. Objects that lie deeper
-    are rare; their rows alone pay for a walk of any depth.
-    """
-    path, value = F.col("path"), F.col("value")
-    itself = F.array(F.struct(path, value, F.lit(False).alias("descend")))
-    steps = [F.when(F.col("descend"), _members(path, value))] * EXPLODED_LEVELS
-    deep = F.col("descend") & is_object(value)
-    for step in [*steps, F.when(deep, _all_leaves(path, value))]:
-        rows = rows.select(*keep, F.explode(F.coalesce(step, itself)).alias("_r")).select(*keep, "_r.path", "_r.value", "_r.descend")
-    return rows
-
+# Object levels expanded for every event; only what lies deeper pays for a walk of any depth.
+PLAIN_LEVELS = 3
 
-# Object levels exploded one by one; what lies deeper is walked within its row.
-EXPLODED_LEVELS = 3
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed a single time however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
-def flatten(
-    attrs: DataFrame, roots: list[str] | None, carry: list[str] | None = None, rendered: bool = True
-) -> DataFrame:
-    """Cells of every event: one row per leaf of the chosen roots and per other attribute.
 
-    ``attrs`` has one row per event and top-level attribute (``event_ref``, ``attribute``,
-    ``value`` VARIANT, plus ``carry`` columns). ``roots=None`` descends into every attribute.
-    Output columns: ``event_ref``, carry columns, ``path`` (array of keys as sent),
-    ``column_name``, ``from_root`` (whether the cell comes from a chosen root), ``value``
-    (VARIANT), ``json`` (its compact rendering), ``kind`` and ``text`` (canonical value text). Null
-    leaves and leaves under empty objects give no rows.
+def event_cells(event: Column, roots: list[str] | None, drop: list[str] | None = None) -> Column:
+    """An event's cells as an array of ``(path, value)``: every leaf of the chosen roots and every other attribute whole.
 
-    With ``rendered=False`` the ``json``, ``kind`` and ``text`` columns are left for the caller
-    to add (see ``render``), for example after a shuffle that need not carry them.
+    ``roots=None`` descends into every attribute. Top-level attributes named in ``drop`` are left out; names match exactly, with
+    case. Null leaves, empty top-level objects and leaves under empty objects give no cells.
     """
-    carry = carry or []
-    keep = ["event_ref", *carry]
-    staged = attrs.select(
-        *keep,
-        F.array(F.col("attribute")).alias("path"),
-        "value",
-        root_match(F.col("attribute"), roots).alias("descend"),
-    )
-    # Decide which rows are cells before rendering, with checks that do not render the value:
-    # filters on rendered columns would be copied below the rendering and run it twice.
-    value = F.col("value")
-    keep_row = ~F.is_variant_null(value) & ~((F.size("path") == 1) & is_empty_object(value))
-    cells = _expand(staged, keep).filter(keep_row).select(
-        "event_ref",
-        *carry,
-        "path",
-        column_name_of(F.col("path")).alias("column_name"),
-        root_match(F.col("path")[0], roots).alias("from_root"),
-        "value",
+    members = F.map_entries(F.try_variant_get(event, "$", "map<string,variant>"))
+    if drop:
+        members = F.filter(members, lambda m: ~m["key"].isin(*drop))
+    cells = F.transform(
+        members, lambda m: F.struct(F.array(m["key"]).alias("path"), m["value"].alias("value"), root_match(m["key"], roots).alias("descend"))
     )
-    return render(cells, "value") if rendered else cells
+    for _ in range(PLAIN_LEVELS):
+        cells = F.flatten(F.transform(cells, lambda c: F.coalesce(F.when(c["descend"], _members(c["path"], c["value"])), F.array(c))))
+    cells = F.flatten(F.transform(cells, lambda c: F.when(c["descend"] & is_object(c["value"]), _all_leaves(c["path"], c["value"])).otherwise(F.array(c))))
+    kept = F.filter(cells, lambda c: ~F.is_variant_null(c["value"]) & ~((F.size(c["path"]) == 1) & is_empty_object(c["value"])))
+    return F.transform(kept, lambda c: F.struct(c["path"].alias("path"), c["value"].alias("value")))
+
+
+def names_clash(cells: Column, name: Callable[[Column], Column]) -> Column:
+    """True if two of an event's cells have one ``name``, a function of the column name."""
+    return once(F.transform(cells, lambda c: name(column_name_of(c["path"]))), lambda names: F.size(F.array_distinct(names)) < F.size(names))

@@ -1,4 +1,4 @@
-"""Destination column names: upper-casing and collision detection."""
+"""Destination column names: upper-casing, collisions and order."""
 
 from __future__ import annotations
 
@@ -11,22 +11,6 @@ def upper_name(c):
     return F.upper(c)
 
 
-def mark_collisions(cells: DataFrame, record_col: str = "record_ref") -> DataFrame:
-    """Add ``upper_name`` and ``record_collides``: whether any event of the record has two
-    different paths reaching one upper-case column name.
-
-    Collisions are found per record, with a single shuffle by record: both windows below are
-    satisfied by the one hash partitioning on the record key.
-    """
-    by_record = cells.withColumn("upper_name", upper_name(F.col("column_name"))).repartition(record_col)
-    w_name = Window.partitionBy(record_col, "event_ref", "upper_name")
-    clash = F.min("path").over(w_name) != F.max("path").over(w_name)
-    w_record = Window.partitionBy(record_col)
-    return by_record.withColumn("_clash", clash).withColumn(
-        "record_collides", F.max("_clash").over(w_record)
-    ).drop("_clash")
-
-
 def collisions(cells: DataFrame) -> DataFrame:
     """One row per event and upper-case column name reached by two or more distinct paths:
     ``event_ref``, ``column_name`` (upper case) and ``paths`` (each path's keys joined by '.',

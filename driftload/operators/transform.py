@@ -2,29 +2,21 @@
 
 Shared by the batch jobs and the streaming handler, so a record flattens to the same cells
 whichever way it arrives and however the stream is cut into batches: no step looks at other
-records.
+records, and none needs a shuffle.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftload.functions.json_text import render
 from driftload.functions.payload import decode_utf8
-from driftload.operators.flatten import flatten
-from driftload.operators.names import mark_collisions
-from driftload.operators.parsing import (
-    REJECT_NAME_COLLISION,
-    attributes,
-    drop_attributes,
-    explode_events,
-    keep_where,
-    record_ref,
-    screen,
-)
+from driftload.operators.flatten import column_name_of, event_cells, names_clash, once, root_match
+from driftload.operators.names import upper_name
+from driftload.operators.parsing import REJECT_NAME_COLLISION, keep_where, record_ref, screen
 
 # How a shard stream record is identified.
 SHARD_RECORD_KEY = ["shard_id", "sequence_number", "sub_sequence_number"]
@@ -36,16 +28,42 @@ ARCHIVE_LINE_KEY = ["file_path", "line_number"]
 class Transformed:
     """Result of transforming one batch of records."""
 
-    screened: DataFrame
-    """Every record with ``record_ref``, ``text``, ``doc`` and ``reason`` (NULL when parseable)."""
-    cells: DataFrame
-    """Cells of loadable events: ``record_ref``, ``event_ref``, ``path``, ``column_name``,
-    ``upper_name``, ``value`` (VARIANT), ``kind``, ``text``, plus carried columns."""
-    all_cells: DataFrame
-    """Cells of every parsed event, with ``record_collides`` telling which are rejected."""
-    events: DataFrame
-    """Loadable events (``record_ref``, ``event_ref``, carried columns), including events with
-    no non-null attribute, which still load as a row."""
+    records: DataFrame
+    """Every record with its own columns, ``record_ref``, ``text``, ``reason`` (NULL when it is loaded) and ``events``: for each of
+    its events the array of its cells (NULL when it can't be parsed)."""
+    roots: list[str] | None
+    carry: list[str]
+
+    @property
+    def events(self) -> DataFrame:
+        """Loadable events: ``record_ref``, ``event_ref``, carried columns and the array ``cells``, which is empty for an event without any value."""
+        return self._events(F.col("reason").isNull())
+
+    @property
+    def cells(self) -> DataFrame:
+        """Cells of loadable events: ``record_ref``, ``event_ref``, ``path``, ``column_name``, ``upper_name``, ``from_root``,
+        ``value`` (VARIANT), ``json``, ``kind``, ``text``, plus carried columns."""
+        return render(self.plain_cells(), "value")
+
+    def plain_cells(self) -> DataFrame:
+        """``cells`` without the texts of their values."""
+        return self._cells(self.events)
+
+    @property
+    def colliding_cells(self) -> DataFrame:
+        """Cells of the events of records that are rejected because two paths reach one column name."""
+        return self._cells(self._events(F.col("reason") == REJECT_NAME_COLLISION))
+
+    def _events(self, chosen: Column) -> DataFrame:
+        # Other records explode a NULL array into no rows. A filter would be copied below the parse, with the parse in it.
+        events = self.records.select("record_ref", *self.carry, F.posexplode(F.when(chosen, F.col("events"))).alias("element", "cells"))
+        return events.select("record_ref", F.concat_ws("/", "record_ref", F.col("element").cast("string")).alias("event_ref"), *self.carry, "cells")
+
+    def _cells(self, events: DataFrame) -> DataFrame:
+        keep = ["record_ref", "event_ref", *self.carry]
+        cells = events.select(*keep, F.explode("cells").alias("cell")).select(*keep, "cell.path", "cell.value")
+        name = column_name_of(F.col("path"))
+        return cells.select("*", name.alias("column_name"), upper_name(name).alias("upper_name"), root_match(F.col("path")[0], self.roots).alias("from_root"))
 
 
 def with_text(records: DataFrame, key: list[str], payload_col: str = "payload") -> DataFrame:
@@ -60,32 +78,25 @@ def transform(
     roots: list[str] | None,
     drop: list[str] | None = None,
     carry: list[str] | None = None,
+    aside: Column | None = None,
 ) -> Transformed:
     """Transform records (with ``record_ref`` and ``text``) into cells of loadable events.
 
     ``roots`` are the attributes to flatten (None: every object), ``drop`` the top-level
-    attributes to discard, ``carry`` record columns to keep on every cell.
+    attributes to discard, ``carry`` record columns to keep on every cell. ``aside`` gives a reason of the caller's own
+    to reject a record that could be parsed.
     """
-    carry = list(carry or [])
-    keep = ["record_ref", *carry]
     screened = screen(records)
-    events = explode_events(screened)
-    attrs = drop_attributes(attributes(events, keep), drop or [])
-    # The name check shuffles the cells by record; rendering after it keeps the shuffle narrow.
-    all_cells = render(mark_collisions(flatten(attrs, roots, keep, rendered=False)), "value")
-    cells = all_cells.filter(~F.col("record_collides")).drop("record_collides")
-    colliding = all_cells.filter(F.col("record_collides")).select("record_ref").distinct()
-    loadable = events.select("event_ref", *keep).join(colliding, "record_ref", "left_anti")
-    return Transformed(screened=screened, cells=cells, all_cells=all_cells, events=loadable)
+    reason = F.col("reason") if aside is None else F.coalesce("reason", aside)
+    events = F.when(reason.isNull(), F.coalesce(F.try_variant_get(F.col("doc"), "$", "array<variant>"), F.array("doc")))
+    cells = F.transform(events, lambda event: event_cells(event, roots, drop))
+    checked = once(cells, lambda c: F.struct(c.alias("events"), F.exists(c, lambda one: names_clash(one, upper_name)).alias("clash")))
+    own = [c for c in screened.columns if c not in ("doc", "reason")]
+    staged = screened.select(*own, reason.alias("_reason"), checked.alias("_checked"))
+    collides = F.when(F.col("_checked.clash"), F.lit(REJECT_NAME_COLLISION))
+    return Transformed(staged.select(*own, F.coalesce("_reason", collides).alias("reason"), F.col("_checked.events").alias("events")), roots, list(carry or []))
 
 
 def rejects(t: Transformed, keep: list[str] | None = None) -> DataFrame:
-    """Records that are not loaded, with ``reason``: screening rejects plus name collisions."""
-    keep = keep or []
-    screened = keep_where(t.screened, F.col("reason").isNotNull()).select("record_ref", *keep, "text", "reason")
-    colliding = (
-        t.all_cells.filter(F.col("record_collides")).select("record_ref").distinct()
-        .join(t.screened.select("record_ref", *keep, "text"), "record_ref")
-        .withColumn("reason", F.lit(REJECT_NAME_COLLISION))
-    )
-    return screened.unionByName(colliding)
+    """Records that are not loaded, with ``reason``."""
+    return keep_where(t.records, F.col("reason").isNotNull()).select("record_ref", *(keep or []), "text", "reason")

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from driftload.functions.json_text import json_of_json, kind_of_json, text_of_json, without_exponents
-from driftload.operators.flatten import flatten
+from driftload.functions.json_text import json_of_json, kind_of_json, render, text_of_json, without_exponents
+from driftload.operators.flatten import column_name_of, event_cells, names_clash, once
 from driftload.operators.names import collisions, column_order
-from driftload.operators.parsing import attribute_texts, attributes, drop_attributes, explode_events, keep_where, screen
+from driftload.operators.parsing import attribute_texts, drop_attributes, explode_events, keep_where, screen
 from driftload.operators.transform import SHARD_RECORD_KEY, rejects, with_text
 from driftload.plans.common import DROP_FIELD, KEY_FIELD, cells_long, job_config, shard_batch
 from driftload.sources.tables import distinct_records, sequence_key, shard_records
@@ -49,29 +49,21 @@ def drop_attributes_job(spark: SparkSession, folder: str) -> DataFrame:
     return drop_attributes(rows, [DROP_FIELD]).select("event_ref", "attribute", "value")
 
 
-def _without_clashing_events(cells: DataFrame) -> DataFrame:
-    """Cells of events in which no two leaves share a column name (case kept)."""
-    w = Window.partitionBy("event_ref", "column_name")
-    w_event = Window.partitionBy("event_ref")
-    marked = cells.repartition("event_ref").withColumn(
-        "_clash", F.min("path").over(w) != F.max("path").over(w)
-    )
-    return marked.withColumn("_event_clash", F.max("_clash").over(w_event)).filter(~F.col("_event_clash"))
+def _flattened(spark: SparkSession, folder: str, roots: list[str] | None) -> DataFrame:
+    """Cells of every event in which no two leaves share a column name (case kept)."""
+    apart = once(event_cells(F.col("event"), roots, [DROP_FIELD]), lambda cells: F.when(~names_clash(cells, lambda name: name), cells))
+    cells = shard_events(spark, folder).select("event_ref", F.explode(apart).alias("cell")).select("event_ref", column_name_of(F.col("cell.path")).alias("column_name"), "cell.value")
+    return cells_long(render(cells))
 
 
 def flatten_structs(spark: SparkSession, folder: str) -> DataFrame:
     """Every nested object of every event flattened into one cell per leaf."""
-    events = shard_events(spark, folder)
-    attrs = drop_attributes(attributes(events), [DROP_FIELD])
-    return cells_long(_without_clashing_events(flatten(attrs, None)))
+    return _flattened(spark, folder, None)
 
 
 def flatten_selected(spark: SparkSession, folder: str) -> DataFrame:
     """Only the web job's root attributes flattened; other attributes keep their whole value."""
-    roots = job_config(spark, folder, 1).roots
-    events = shard_events(spark, folder)
-    attrs = drop_attributes(attributes(events), [DROP_FIELD])
-    return cells_long(_without_clashing_events(flatten(attrs, roots)))
+    return _flattened(spark, folder, job_config(spark, folder, 1).roots)
 
 
 def transform_batch(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,7 +80,7 @@ def normalize_names(spark: SparkSession, folder: str) -> DataFrame:
 def name_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Events in which two attribute paths reach one upper-case destination column name."""
     t = shard_batch(spark, folder)
-    return collisions(t.all_cells)
+    return collisions(t.colliding_cells)
 
 
 def cast_all_to_string(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from driftload.operators.evolution import ColumnSpec, conversion_failures
 from driftload.operators.names import column_order
-from driftload.operators.transform import SHARD_RECORD_KEY, rejects, transform
+from driftload.operators.transform import SHARD_RECORD_KEY, transform
 from driftload.plans.checkpoints import checkpoints_of, records_after, records_up_to
 from driftload.plans.common import KEY_FIELD, interval_start, job_config, job_configs, shard_batch
 from driftload.plans.events import event_attribute_values, keep_first_per_message
@@ -113,30 +113,15 @@ def batch_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The web loader's run log per batch: records, loaded events, rejects, columns added."""
     job = job_config(spark, folder, 1)
     t = shard_batch(spark, folder, job.source_name, job.roots, [job.drop_field])
-    bstart = interval_start(F.col("arrival_ts"), job.batch_interval_s)
-    recs = t.screened.withColumn("batch_start", bstart)
-    per_batch = recs.groupBy("batch_start").agg(F.count(F.lit(1)).alias("records"))
-    events = t.events.withColumn("batch_start", bstart).groupBy("batch_start").agg(F.count(F.lit(1)).alias("events"))
-    rej = (
-        rejects(t, ["arrival_ts"]).withColumn("batch_start", bstart).groupBy("batch_start").agg(
-            F.count(F.lit(1)).alias("rejects")
-        )
-    )
-    cells = t.cells.withColumn("batch_start", bstart)
-    added = _additions(spark, cells, table_columns(spark, folder, job.target_table)).groupBy("batch_start").agg(
-        F.count(F.lit(1)).alias("new_columns")
+    batch = interval_start(F.col("arrival_ts"), job.batch_interval_s).alias("batch_start")
+    loaded = F.when(F.col("reason").isNull(), F.size("events"))
+    counts = t.records.groupBy(batch).agg(
+        F.count(F.lit(1)).alias("records"), F.coalesce(F.sum(loaded), F.lit(0)).alias("events"), F.count("reason").alias("rejects")
     )
-    return (
-        per_batch.join(events, "batch_start", "left")
-        .join(rej, "batch_start", "left")
-        .join(added, "batch_start", "left")
-        .select(
-            "batch_start",
-            "records",
-            F.coalesce("events", F.lit(0)).cast("bigint").alias("events"),
-            F.coalesce("rejects", F.lit(0)).cast("bigint").alias("rejects"),
-            F.coalesce("new_columns", F.lit(0)).cast("bigint").alias("new_columns"),
-        )
+    start = table_columns(spark, folder, job.target_table)
+    added = _additions(spark, t.plain_cells().withColumn("batch_start", batch), start).groupBy("batch_start").agg(F.count(F.lit(1)).alias("new_columns"))
+    return counts.join(added, "batch_start", "left").select(
+        "batch_start", "records", "events", "rejects", F.coalesce("new_columns", F.lit(0)).cast("bigint").alias("new_columns")
     )
 
 

@@ -80,7 +80,7 @@ def test_flatten_matches_brute_force(spark):
 def test_collision_paths(spark):
     recs = _records(spark, PAYLOADS)
     t = transform(recs, ["context"], ["_metadata"])
-    rows = {(r.event_ref, r.column_name): r.paths for r in collisions(t.all_cells).collect()}
+    rows = {(r.event_ref, r.column_name): r.paths for r in collisions(t.colliding_cells).collect()}
     assert rows[("r17/0", "CONTEXT_IP")] == "context.ip | context_ip"
     assert rows[("r18/0", "USERID")] == "userID | userId"
 
