@@ -14,13 +14,17 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftload.functions.json_text import kind_of_json, text_of_json, without_exponents
-from driftload.operators.names import column_order, quote_identifier
-from driftload.sources.tables import sequence_key
+from driftload.operators.flatten import column_name_of, once
+from driftload.operators.loaded import LoadedRanges
+from driftload.operators.names import order_key, quote_identifier, upper_name
+from driftload.operators.parsing import keep_where
 
 # Warehouse column types and the Spark types that hold them.
 WAREHOUSE_TYPES = {
@@ -130,28 +134,9 @@ class CatalogTable:
         self._refresh(session)
 
     @property
-    def positions_ident(self) -> str:
-        """The table of the last stream position that each batch loaded of each shard."""
-        return f"{quote_identifier(self.database)}.{quote_identifier(self.table + '__POSITIONS')}"
-
-    def after_positions(self, records: DataFrame, batch: str) -> DataFrame:
-        """The records after what other batches than this one have loaded of their shards."""
-        session = records.sparkSession
-        if not session.catalog.tableExists(self.positions_ident):
-            return records
-        session.catalog.refreshTable(self.positions_ident)
-        saved = session.table(self.positions_ident).where(F.col("batch") != batch).groupBy("shard_id").agg(F.max("position").alias("_loaded"))
-        new = F.col("_loaded").isNull() | (record_position() > F.col("_loaded"))
-        return records.join(saved, "shard_id", "left").where(new).select(*records.columns)
-
-    def save_positions(self, records: DataFrame, batch: str) -> None:
-        """Save the last position of each shard among a batch's records; a batch that is run again saves the same ones."""
-        session = records.sparkSession
-        session.sql(f"CREATE TABLE IF NOT EXISTS {self.positions_ident} (shard_id string, position string, batch string) USING parquet PARTITIONED BY (batch)")
-        view = f"_dl_positions_{abs(hash((self.database, self.table, batch)))}"
-        records.groupBy("shard_id").agg(F.max(record_position()).alias("position"), F.lit(batch).alias("batch")).coalesce(1).createOrReplaceTempView(view)
-        session.sql(f"INSERT INTO {self.positions_ident} BY NAME SELECT * FROM {view}")
-        session.catalog.dropTempView(view)
+    def loaded(self) -> LoadedRanges:
+        """What the table has received of the shards of a stream."""
+        return LoadedRanges(self.database, self.table)
 
     def _refresh(self, session: SparkSession) -> None:
         """Drop cached metadata of the table in both the writing and the owning session (a
@@ -164,11 +149,6 @@ class CatalogTable:
         return self.spark.table(self.ident)
 
 
-def record_position():
-    """A stream record's place within its shard, as text in stream order."""
-    return F.concat(sequence_key(F.col("sequence_number")), F.lit(":"), F.lpad(F.col("sub_sequence_number").cast("string"), 20, "0"))
-
-
 def columns_frame(spark: SparkSession, columns: list[ColumnSpec]) -> DataFrame:
     """A table's column list as rows: ordinal_position, column_name, data_type, is_nullable."""
     rows = [(i + 1, c.name, c.data_type, "YES" if c.nullable else "NO") for i, c in enumerate(columns)]
@@ -189,27 +169,24 @@ def diff_names(batch_names: list[str], table_columns: list[ColumnSpec]) -> list[
     return out
 
 
-def batch_columns(cells: DataFrame, interval_s: int | None = None) -> list[str]:
-    """The batch's destination column names (upper case) in the batch's column order.
+def batch_columns(
+    cells: DataFrame, interval_s: int | None = None, key_field: str = "messageId", known: list[ColumnSpec] | None = None, most: int | None = None
+) -> list[str]:
+    """The batch's destination column names (upper case) in the batch's column order, without those of ``known`` columns.
 
     With ``interval_s`` (and an ``arrival_ts`` on the cells) names are ordered by the first
     arrival interval holding them, then by the column order within that interval, so columns
-    are added in the same order whether the stream is cut into fine or coarse batches. This is
-    the batch's schema: one entry per column, gathered to plan the schema change.
+    are added in the same order whether the stream is cut into fine or coarse batches. The names are gathered
+    to plan the schema change; with ``most``, one more than that at most.
     """
-    from driftload.operators.names import order_key
-
+    slot = F.lit(0).cast("bigint")
     if interval_s and "arrival_ts" in cells.columns:
-        micros = F.unix_micros("arrival_ts")
-        step = interval_s * 1_000_000
-        per = cells.groupBy((micros - F.pmod(micros, F.lit(step))).alias("_slot"), "upper_name").agg(
-            F.min(order_key()).alias("k")
-        )
-        first = per.groupBy("upper_name").agg(F.min(F.struct("_slot", "k")).alias("f"))
-        rows = first.select("upper_name", "f").collect()
-        return [r.upper_name for r in sorted(rows, key=lambda r: (r.f["_slot"], _key_tuple(r.f["k"]), r.upper_name))]
-    order = column_order(cells.withColumnRenamed("column_name", "_case_name").withColumnRenamed("upper_name", "column_name"))
-    return [r.column_name for r in order.orderBy("position").select("column_name").collect()]
+        slot = F.floor(F.unix_micros("arrival_ts") / F.lit(interval_s * 1_000_000))
+    found = cells.groupBy("upper_name").agg(F.min(F.struct(slot.alias("slot"), order_key(key_field).alias("key"))).alias("place"))
+    if known:
+        found = found.where(~F.col("upper_name").isin([c.name.upper() for c in known]))
+    rows = (found if most is None else found.limit(most + 1)).collect()
+    return [r.upper_name for r in sorted(rows, key=lambda r: (r.place["slot"], _key_tuple(r.place["key"]), r.upper_name.encode()))]
 
 
 def _key_tuple(k) -> tuple:
@@ -247,31 +224,56 @@ def stored_text(c: Column, data_type: str) -> Column:
     return c.cast("string")
 
 
-def to_rows(cells: DataFrame, columns: list[ColumnSpec], batch: str, events: DataFrame | None = None) -> DataFrame:
-    """One row per event with the table's columns, ready to append by name.
+# Why an event with readable content can't be stored in its table.
+REJECT_NULL_KEY = "null_key"
+REJECT_BAD_VALUE = "bad_value"
+
 
-    ``events`` (``record_ref``, ``event_ref``) lists every event to load, so an event without
-    any non-null attribute still gets its row. Cells of one event share its record's
-    partition (the name check already partitioned the cells by record), so grouping them into
-    rows adds no further shuffle.
+def _stored_events(events: DataFrame, columns: list[ColumnSpec]) -> DataFrame:
+    """Events as rows: ``record_ref``, ``event_ref``, ``reason`` and a column ``c<i>`` per table column. All within an event's own row.
+
+    The reason is NULL for an event that the table can hold. Of one with both defects the missing key counts.
     """
-    by_upper = {c.name.upper(): c for c in columns}
-    cell = F.struct("value", "text", "kind").alias("cell")
-    entries = cells.select("record_ref", "event_ref", "upper_name", cell)
-    if events is not None:
-        empty = F.struct(
-            F.lit(None).cast("variant").alias("value"), F.lit(None).cast("string").alias("text"), F.lit(None).cast("string").alias("kind")
-        )
-        entries = entries.unionByName(
-            events.select("record_ref", "event_ref", F.lit(None).cast("string").alias("upper_name"), empty.alias("cell"))
-        )
-    pairs = F.filter(F.collect_list(F.struct("upper_name", "cell")), lambda x: x["upper_name"].isNotNull())
-    grouped = entries.groupBy("record_ref", "event_ref").agg(F.map_from_entries(pairs).alias("_cells"))
-    selected = [F.col("event_ref").alias(EVENT_REF_COLUMN), F.lit(batch).alias(BATCH_COLUMN)]
-    for upper, spec in by_upper.items():
-        c = F.element_at(F.col("_cells"), F.lit(upper))
-        selected.append(stored_value(c["value"], c["text"], c["kind"], spec.data_type).alias(spec.name))
-    return grouped.select(*selected)
+    named = F.transform("cells", lambda c: F.struct(upper_name(column_name_of(c["path"])), c["value"]))
+    rows = events.select("record_ref", "event_ref", F.map_from_entries(named).alias("_cells"))
+    values = {f"c{i}": F.element_at("_cells", F.lit(c.name.upper())) for i, c in enumerate(columns)}
+
+    def converted(value: Column, data_type: str) -> Column:
+        def read(json: Column) -> Column:
+            return once(kind_of_json(json), lambda kind: stored_value(value, text_of_json(value, json, kind), kind, data_type))
+
+        return once(without_exponents(F.to_json(value)), read)
+
+    typed = {f"c{i}": c for i, c in enumerate(columns) if c.data_type != "VARIANT"}
+    rows = rows.select("record_ref", "event_ref", *(v.alias(n) for n, v in values.items()))
+    rows = rows.select(
+        "record_ref", "event_ref", *(converted(F.col(n), typed[n].data_type).alias(n) if n in typed else n for n in values), *(F.col(n).isNotNull().alias(f"has_{n}") for n in typed)
+    )
+    missing = [F.col(f"c{i}").isNull() if c.data_type == "VARIANT" else ~F.col(f"has_c{i}") for i, c in enumerate(columns) if not c.nullable]
+    wrong = [F.col(f"has_{n}") & F.col(n).isNull() for n in typed]
+    reason = F.when(reduce(or_, missing, F.lit(False)), F.lit(REJECT_NULL_KEY)).when(reduce(or_, wrong, F.lit(False)), F.lit(REJECT_BAD_VALUE))
+    return rows.select("record_ref", "event_ref", reason.alias("reason"), *values)
+
+
+def may_reject(columns: list[ColumnSpec]) -> bool:
+    """True if the table has columns that can't hold every event."""
+    return any(c.data_type != "VARIANT" or not c.nullable for c in columns)
+
+
+def to_rows(events: DataFrame, columns: list[ColumnSpec], batch: str) -> DataFrame:
+    """One row per event with the table's columns, ready to append by name. Events that the table can't hold are left out.
+
+    ``events`` has ``record_ref``, ``event_ref`` and the array ``cells``; an event without cells still gets its row.
+    """
+    rows = _stored_events(events, columns)
+    if may_reject(columns):
+        rows = keep_where(rows, F.col("reason").isNull())
+    return rows.select(F.col("event_ref").alias(EVENT_REF_COLUMN), F.lit(batch).alias(BATCH_COLUMN), *(F.col(f"c{i}").alias(c.name) for i, c in enumerate(columns)))
+
+
+def unstorable(events: DataFrame, columns: list[ColumnSpec]) -> DataFrame:
+    """Events that the table can't hold: ``record_ref``, ``event_ref``, ``reason``."""
+    return keep_where(_stored_events(events, columns), F.col("reason").isNotNull()).select("record_ref", "event_ref", "reason")
 
 
 def conversion_failures(cells: DataFrame, columns: list[ColumnSpec]) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftload.functions.payload import byte_length, decode_utf8, is_valid_utf8
+from driftload.operators.envelope import broken_rules
 from driftload.operators.transform import SHARD_RECORD_KEY
 from driftload.plans.common import STREAM_LOADER_JOBS, interval_start, job_config
 from driftload.sources.tables import ENVELOPE_COLUMNS, distinct_records, shard_records
@@ -35,37 +36,13 @@ def message_envelope(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Limits of the record stream's envelope fields, one rule per field.
-MAX_SEQUENCE_DIGITS = 128
-MAX_PARTITION_KEY_CHARS = 256
-MAX_PAYLOAD_BYTES = 1_048_576
-
-
 def envelope_violations(records: DataFrame) -> DataFrame:
     """One row per distinct record and envelope rule it breaks: ``rule`` names the field."""
-    rules = [
-        ("shard_id", ~F.col("shard_id").rlike(r"^shardId-[0-9]{12}\z")),
-        ("sequence_number", ~F.col("sequence_number").rlike(r"^[0-9]{1,%d}\z" % MAX_SEQUENCE_DIGITS)),
-        ("sub_sequence_number", F.col("sub_sequence_number") < 0),
-        (
-            "partition_key",
-            (F.char_length("partition_key") < 1) | (F.char_length("partition_key") > MAX_PARTITION_KEY_CHARS),
-        ),
-        (
-            "payload",
-            (byte_length(F.col("payload")) < 1) | (byte_length(F.col("payload")) > MAX_PAYLOAD_BYTES),
-        ),
-        ("stream_name", F.coalesce(F.length("stream_name"), F.lit(0)) == 0),
-    ]
-    broken = F.array(*[F.when(F.coalesce(cond, F.lit(True)), F.lit(name)) for name, cond in rules])
-    return (
-        distinct_records(records)
-        .select(*SHARD_RECORD_KEY, F.explode(F.array_compact(broken)).alias("rule"))
-    )
+    return distinct_records(records).select(*SHARD_RECORD_KEY, F.explode(broken_rules()).alias("rule"))
 
 
 def validate_envelope(spark: SparkSession, folder: str) -> DataFrame:
-    """Envelope rules each record breaks; such records are set aside by the loader."""
+    """Envelope rules each record breaks. A load whose settings check the envelope sets such records aside."""
     return envelope_violations(shard_records(spark, folder))
 
 

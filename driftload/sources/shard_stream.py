@@ -9,6 +9,10 @@ Offsets are per shard: the position of the last record delivered. Each micro-bat
 partition per shard, holding that shard's records after the previous offset up to the new one,
 in stream order. A query restarted from its checkpoint continues after the last committed
 offsets; ``start_after`` starts each shard just after a saved consumer checkpoint.
+
+With ``records_per_batch`` a long backlog is read in several micro-batches. Spark asks a Python source how far it can read without telling
+it where the query stands, so the source keeps its own log of what it has offered, in the folder ``progress``. The log only decides where
+the next micro-batch ends. Where it begins is up to Spark's checkpoint, so a lost or outdated log loses no record.
 """
 
 from __future__ import annotations
@@ -118,6 +122,28 @@ def _in_order(dataset, flt):
         yield together
 
 
+class OfferedPositions:
+    """The last position offered of each shard, in two files written in turn, so that one is always whole."""
+
+    def __init__(self, folder: str):
+        self.filesystem, self.folder = _filesystem(folder)
+        self.number, self.positions = 0, None
+        for name in ("0.json", "1.json"):
+            try:
+                with self.filesystem.open_input_stream(f"{self.folder}/{name}") as f:
+                    saved = json.loads(f.read())
+            except (FileNotFoundError, ValueError):
+                continue
+            if saved["number"] > self.number:
+                self.number, self.positions = saved["number"], saved["positions"]
+
+    def save(self, positions: dict) -> None:
+        self.number, self.positions = self.number + 1, positions
+        self.filesystem.create_dir(self.folder, recursive=True)
+        with self.filesystem.open_output_stream(f"{self.folder}/{self.number % 2}.json") as f:
+            f.write(json.dumps({"number": self.number, "positions": positions}).encode())
+
+
 class ShardStreamReader(DataSourceStreamReader):
     """Per-shard offsets over the recorded stream; one read partition per shard and batch."""
 
@@ -125,36 +151,55 @@ class ShardStreamReader(DataSourceStreamReader):
         self.path = options["path"]
         self.stream = options.get("stream")
         self.start = options.get("start", "TRIM_HORIZON")
-        self.start_after = json.loads(options.get("start_after", "{}"))
+        self.start_after = {shard: self._saved(saved) for shard, saved in json.loads(options.get("start_after", "{}")).items()}
+        self.most = int(options.get("records_per_batch", 0))
+        self.offered = OfferedPositions(options["progress"]) if self.most else None
+
+    @staticmethod
+    def _saved(saved: list | None) -> str:
+        return position(saved[0], int(saved[1])) if saved else BEFORE_FIRST
 
     def _shards(self) -> dict[str, str]:
         return _shard_dirs(self.path)
 
+    def _first(self, shard: str, folder: str) -> str:
+        """The position after which a shard is read that no query has read yet."""
+        if shard in self.start_after:
+            return self.start_after[shard]
+        return _last_position(self.path, _files(self.path, folder)) if self.start == "LATEST" else BEFORE_FIRST
+
     def initialOffset(self) -> dict:
-        out = {}
-        for shard, folder in self._shards().items():
-            if shard in self.start_after:
-                seq, sub = self.start_after[shard]
-                out[shard] = position(seq, int(sub))
-            elif self.start == "LATEST":
-                out[shard] = _last_position(self.path, _files(self.path, folder))
-            else:
-                out[shard] = BEFORE_FIRST
-        return out
+        return {shard: self._first(shard, folder) for shard, folder in self._shards().items()}
 
     def latestOffset(self) -> dict:
-        return {
-            shard: _last_position(self.path, _files(self.path, folder)) for shard, folder in self._shards().items()
-        }
+        if not self.offered:
+            return {shard: _last_position(self.path, _files(self.path, folder)) for shard, folder in self._shards().items()}
+        before = self.offered.positions or {}
+        after = {shard: self._next(folder, before[shard] if shard in before else self._first(shard, folder)) for shard, folder in self._shards().items()}
+        if after != before:
+            self.offered.save(after)
+        return after
+
+    def _next(self, folder: str, after: str) -> str:
+        """The position up to which a shard has ``most`` records after another, from the positions of as few row groups as it takes."""
+        import pyarrow.compute as pc
+        import pyarrow.dataset as ds
+
+        filesystem, _ = _filesystem(self.path)
+        later = pc.field("_pos") > after
+        found: list[str] = []
+        for groups in _in_order(ds.dataset(_files(self.path, folder), format="parquet", filesystem=filesystem), later):
+            for group in groups:
+                found += group.to_table(columns=["_pos"], filter=later)["_pos"].to_pylist()
+            if len(found) >= self.most:
+                return sorted(found)[self.most - 1]
+        return max(found, default=after)
 
     def partitions(self, start: dict, end: dict):
         shards = self._shards()
         parts = []
         for shard, upto in sorted(end.items()):
-            after = start.get(shard, BEFORE_FIRST)
-            if shard not in start and shard in self.start_after:
-                seq, sub = self.start_after[shard]
-                after = position(seq, int(sub))
+            after = start.get(shard, self.start_after.get(shard, BEFORE_FIRST))
             if upto > after and shard in shards:
                 parts.append(ShardSlice(shard, _files(self.path, shards[shard]), after, upto))
         return parts
@@ -204,7 +249,8 @@ class ShardStreamSource(DataSource):
 
     Options: ``path``; ``stream`` (only records of this stream); ``start`` (``TRIM_HORIZON``,
     the default, or ``LATEST``) for shards without a saved position; ``start_after``, JSON
-    ``{shard_id: [sequence_number, sub_sequence_number]}`` of saved consumer checkpoints.
+    ``{shard_id: [sequence_number, sub_sequence_number]}`` of saved consumer checkpoints, null for a shard to be read from its first record;
+    ``records_per_batch``, the most records a micro-batch takes of a shard, and with it ``progress``, a folder of the query's own.
     """
 
     @classmethod
@@ -230,12 +276,16 @@ def register(spark) -> None:
     spark.dataSource.register(ShardStreamSource)
 
 
-def read_shard_stream(spark, path: str, stream: str | None = None, start: str = "TRIM_HORIZON", start_after: dict | None = None):
-    """A streaming DataFrame of the recorded stream's records, with the envelope schema."""
+def read_shard_stream(
+    spark, path: str, stream: str | None = None, start: str = "TRIM_HORIZON", start_after: dict | None = None, records_per_batch: int | None = None, progress: str | None = None
+):
+    """A streaming DataFrame of the recorded stream's records, with the envelope schema.
+
+    ``records_per_batch`` limits what a micro-batch takes of each shard; ``progress`` is then a folder that stays with the query's checkpoint.
+    An ``availableNow`` trigger asks for one end only, so it reads one such batch per start.
+    """
+    if records_per_batch and not progress:
+        raise ValueError("a limit of records per batch needs a progress folder")
     register(spark)
-    reader = spark.readStream.format(SOURCE_NAME).option("path", path).option("start", start)
-    if stream:
-        reader = reader.option("stream", stream)
-    if start_after:
-        reader = reader.option("start_after", json.dumps(start_after))
-    return reader.load()
+    options = {"path": path, "start": start, "stream": stream, "start_after": json.dumps(start_after or {}), "records_per_batch": records_per_batch, "progress": progress}
+    return spark.readStream.format(SOURCE_NAME).options(**{k: v for k, v in options.items() if v is not None}).load()

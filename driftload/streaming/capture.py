@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from driftload.streaming.runner import finish
+
 
 def capture(stream: DataFrame, path: str, checkpoint: str) -> None:
     """Append everything that has arrived on ``stream`` to Parquet files under ``path``.
@@ -11,13 +13,4 @@ def capture(stream: DataFrame, path: str, checkpoint: str) -> None:
     The file sink commits each batch with the checkpoint, so a restart neither loses nor
     repeats rows.
     """
-    q = (
-        stream.writeStream.format("parquet")
-        .option("path", path)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
+    finish(stream.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint).start())

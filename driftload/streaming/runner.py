@@ -28,12 +28,16 @@ def start_load(
     return w.start()
 
 
-def load_available(stream: DataFrame, loader: BatchLoader, checkpoint: str) -> None:
-    """Load everything that has arrived so far, then stop (a bounded run of the stream)."""
-    q = start_load(stream, loader, checkpoint)
+def finish(query: StreamingQuery) -> None:
+    """Let a query process everything that has arrived so far, in as many batches as it takes, then stop it."""
     try:
-        q.processAllAvailable()
+        query.processAllAvailable()
     finally:
-        q.stop()
-    if q.exception() is not None:
-        raise q.exception()
+        query.stop()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def load_available(stream: DataFrame, loader: BatchLoader, checkpoint: str) -> None:
+    """Load everything that has arrived so far, then stop (a bounded run of the stream)."""
+    finish(start_load(stream, loader, checkpoint))

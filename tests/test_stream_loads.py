@@ -2,6 +2,7 @@
 
 import datetime
 import json
+import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -9,8 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from driftload.operators.evolution import CatalogTable
+from driftload.operators.loaded import merged
+from driftload.plans.common import JobConfig
 from driftload.plans.events import event_time
 from driftload.sources.shard_stream import ShardStreamReader, position
+from driftload.streaming.jobs import LoaderJob, start_jobs
 from driftload.streaming.loader import BatchLoader, LoadSettings
 from driftload.streaming.runner import load_available
 
@@ -74,3 +78,106 @@ def test_a_shard_is_read_piece_by_piece_in_stream_order(tmp_path):
     batches = list(reader.read(part))
     assert [int(n) for b in batches for n in b["sequence_number"].to_pylist()] == sorted([*range(10, 1000), *range(890, 900)])
     assert max(map(len, batches)) <= 150
+
+
+def write_shard(folder, shard, numbers, **columns):
+    """A file of made-up records in the layout that the shard source reads."""
+    (folder / f"shard_id={shard}").mkdir(parents=True, exist_ok=True)
+    rows = [
+        {"stream_name": "web", "sequence_number": str(n), "sub_sequence_number": 0, "partition_key": "k", "arrival_ts": NOW, "payload": json.dumps({"messageId": f"{shard[-1]}{n}"}).encode(), "_pos": position(str(n), 0)} | columns
+        for n in numbers
+    ]
+    pq.write_table(pa.Table.from_pylist(rows), folder / f"shard_id={shard}" / f"{min(numbers)}.parquet", row_group_size=20)
+
+
+A, B = "shardId-000000000001", "shardId-000000000002"
+
+
+def config(name="made-up", **changes):
+    fields = dict(job_id=1, app_name=name, source_name="web", target_table="T", roots=[], batch_interval_s=1, initial_position="LATEST", max_new_columns=None, enabled=True, key_field="messageId", drop_field="_metadata")
+    return JobConfig(**fields | changes)
+
+
+@pytest.fixture()
+def job(spark, tmp_path):
+    target = CatalogTable(spark, "stream_loads", "J" + tmp_path.name.replace("-", "_"))
+    return lambda name="made-up", **options: LoaderJob(spark, config(name), target, str(tmp_path / "jobs"), streams=str(tmp_path / "stream"), **options)
+
+
+def expected(*parts):
+    return sorted(f"{shard[-1]}{n}" for shard, numbers in parts for n in numbers)
+
+
+def test_older_records_load_after_a_later_start(tmp_path, job):
+    write_shard(tmp_path / "stream", A, range(1, 31))
+    write_shard(tmp_path / "stream", B, range(1, 11))
+    late = job(saved={A: ["12", 0]})
+    late.catch_up()  # the other shard begins at its end
+    assert loaded(late.target) == expected((A, range(13, 31)))
+    write_shard(tmp_path / "stream", B, range(11, 14))
+    job(saved={A: ["12", 0]}).catch_up()
+    assert loaded(late.target) == expected((A, range(13, 31)), (B, range(11, 14)))
+    before = late.target.read().select("_DL_BATCH").distinct().count()
+    for name in ("history", "once more"):
+        job(name, from_start=True).catch_up()
+        assert loaded(late.target) == expected((A, range(1, 31)), (B, range(1, 14)))
+    assert late.target.read().select("_DL_BATCH").distinct().count() == before + 1
+
+
+def test_a_long_backlog_loads_in_several_batches_and_survives_a_stop(spark, tmp_path, job):
+    write_shard(tmp_path / "stream", A, range(1, 101))
+    write_shard(tmp_path / "stream", B, range(1, 31))
+    first = job(from_start=True, records_per_batch=25)
+    plain, batches = first.loader, []
+
+    def stops(batch, number):
+        plain(batch, number)
+        batches.append(number)
+        if len(batches) == 2:
+            raise RuntimeError("made-up stop after the rows were written")
+
+    first.loader = stops
+    with pytest.raises(Exception, match="made-up stop"):
+        first.catch_up()
+    second = job(from_start=True, records_per_batch=25, preview_rows=3)
+    second.catch_up()
+    assert loaded(first.target) == expected((A, range(1, 101)), (B, range(1, 31)))
+    assert [r.records for r in [*plain.results, *second.loader.results]] == [50, 30, 30, 25, 25]
+    assert all(len(r.preview) == 3 for r in second.loader.results)
+    assert spark.table(first.target.loaded.ident).count() <= 4  # two shards, two slots
+
+
+def test_ranges_are_merged():
+    assert merged([("5", "7"), ("1", "3"), ("2", "4"), ("6", "6"), ("9", "9")]) == [("1", "4"), ("5", "7"), ("9", "9")]
+
+
+def test_jobs_run_on_a_timer_until_stopped(spark, tmp_path, job):
+    write_shard(tmp_path / "stream", A, range(1, 6))
+    made = job(from_start=True)
+    queries = start_jobs([config(), config("off", job_id=2, enabled=False)], lambda c: made)
+    try:
+        assert list(queries) == [1]
+        for upto in (6, 9):
+            write_shard(tmp_path / "stream", A, range(upto, upto + 3))
+            for _ in range(120):
+                if made.target.exists() and loaded(made.target) == expected((A, range(1, upto + 3))):
+                    break
+                time.sleep(0.5)
+            assert loaded(made.target) == expected((A, range(1, upto + 3)))
+        queries[1].processAllAvailable()
+    finally:
+        queries[1].stop()
+    metrics = spark.read.option("recursiveFileLookup", "true").parquet(f"{made.folder}/metrics")
+    assert metrics.agg(F.sum("records"), F.sum("events"), F.sum("rejects")).first()[:] == (11, 11, 0)
+    assert {r[0] for r in metrics.select(F.date_format("batch_start", "HH:mm:ss")).collect()} == {"12:00:00"}
+
+
+def test_records_beyond_the_limits_of_their_fields_are_set_aside(spark, tmp_path, job):
+    write_shard(tmp_path / "stream", A, [1, 2])
+    write_shard(tmp_path / "stream", A, [3], partition_key="")
+    write_shard(tmp_path / "stream", A, [4], payload=b"")
+    made = job(from_start=True)
+    made.catch_up()
+    assert loaded(made.target) == expected((A, [1, 2]))
+    aside = spark.read.option("recursiveFileLookup", "true").parquet(f"{made.folder}/quarantine")
+    assert sorted(r[0] for r in aside.select("reason").collect()) == ["empty", "invalid_envelope"]

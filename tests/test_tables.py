@@ -57,7 +57,7 @@ def test_table_grows_and_replays(spark, tmp_path):
     cols = table.columns()
     assert [c.name for c in cols][:2] == ["messageid", "LEGACY"] and not cols[0].nullable
     for _ in range(2):
-        table.write_batch(to_rows(t.cells, cols, "b0", t.events), "b0")
+        table.write_batch(to_rows(t.events, cols, "b0"), "b0")
     got = sorted(tuple(r) for r in long_form(table.read(), cols).collect())
     assert got == [("r0/0", "A B;C", "1"), ("r0/0", "IT'S", "q"), ("r0/0", "messageid", "m0"), ("r1/0", "X`Y", "[1]"), ("r1/0", "messageid", "m1")]
     assert columns_frame(spark, cols).count() == len(cols)
