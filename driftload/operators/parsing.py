@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftload.functions.json_text import parse_strict, render
+from driftload.functions.json_text import STRING_TOKEN, parse_strict, render, tag_fractions
 
 # Reasons a record is not loaded, in the order they are tested.
 REJECT_EMPTY = "empty"
@@ -60,6 +60,56 @@ def screen(records: DataFrame, text_col: str = "text") -> DataFrame:
     )
 
 
+# Anything outside strings is a token by itself, even a lone quote, so that no text is lost.
+_SINGLE_QUOTED = r"'[^'\\]*+(?:\\.[^'\\]*+)*+'"
+_TOKENS = "(?s)" + STRING_TOKEN + "|" + _SINGLE_QUOTED + r"|[{}\[\],:]|[^\s{}\[\],:\"']+|[^ \t\n\r]"
+
+
+def _double_quoted(token: Column) -> Column:
+    """A single-quoted string with double quotes around it; others stay."""
+    inner = F.regexp_extract_all(F.substr(token, F.lit(2), F.length(token) - 2), F.lit(r"(?s)\\.|[^\\]"), F.lit(0))
+    plain = F.transform(inner, lambda c: F.when(c == "\\'", "'").when(c == '"', '\\"').otherwise(c))
+    return F.when((F.length(token) > 1) & F.startswith(token, F.lit("'")), F.concat(F.lit('"'), F.array_join(plain, ""), F.lit('"'))).otherwise(token)
+
+
+def _is_one_value(tokens: Column) -> Column:
+    """True if the first token opens an object or array that the last one closes, so nothing follows it and nothing is cut off."""
+    step = lambda t: F.when(t.isin("{", "["), 1).when(t.isin("}", "]"), -1).otherwise(0)
+    depth = F.aggregate(
+        tokens, F.struct(F.lit(0).alias("now"), F.lit(0).alias("closed")),
+        lambda d, t: F.struct((d["now"] + step(t)).alias("now"), (d["closed"] + F.when(d["now"] + step(t) <= 0, 1).otherwise(0)).alias("closed")),
+    )
+    return (depth["now"] == 0) & (depth["closed"] == 1)
+
+
+def screen_mended(records: DataFrame, text_col: str = "text") -> DataFrame:
+    """Like ``screen``, but four defects that leave no doubt about the content are allowed, alone or together.
+
+    They are a byte-order mark before the text, strings in single quotes, a comma after the last member or element, and a key given twice,
+    of which the last value counts. Text that is cut off is never completed.
+    """
+    tokens = F.regexp_extract_all(F.regexp_replace(F.col(text_col), "^\ufeff", ""), F.lit(_TOKENS), F.lit(0))
+    tokens = F.filter(tokens, lambda t: ~t.isin(" ", "\t", "\n", "\r"))
+    before = lambda i: F.get("_tokens", i - 1)
+    is_last = lambda t, i: (t == ",") & F.get("_tokens", i + 1).isin("}", "]") & ~F.coalesce(before(i), F.lit(",")).isin(",", ":", "{", "[")
+    staged = records.withColumn("_tokens", tokens)
+    kept = F.transform(F.transform("_tokens", lambda t, i: F.when(~is_last(t, i), t)), lambda t: _double_quoted(t))
+    staged = staged.withColumn("_mended", F.when(_is_one_value(F.col("_tokens")), tag_fractions(F.array_join(kept, " "))))
+    session = records.sparkSession
+    setting = "spark.sql.variant.allowDuplicateKeys"
+    strict = session.conf.get(setting)
+    session.conf.set(setting, "true")
+    try:
+        parsed = staged.withColumn("doc", F.try_parse_json("_mended"))
+        parsed.schema  # the setting is read when the parse is planned
+    finally:
+        session.conf.set(setting, strict)
+    elements = F.try_variant_get("doc", "$", "array<variant>")
+    holds_events = is_object(F.col("doc")) | ((F.size(elements) > 0) & F.forall(elements, is_object))
+    reason = F.when(F.col("doc").isNull(), F.lit(REJECT_INVALID_JSON)).when(~F.coalesce(holds_events, F.lit(False)), F.lit(REJECT_NOT_OBJECT))
+    return parsed.withColumn("reason", reason).drop("_tokens", "_mended")
+
+
 def explode_events(screened: DataFrame, ref_col: str = "record_ref") -> DataFrame:
     """One row per event of every accepted record: ``element``, ``event_ref`` and ``event``.
 

@@ -16,7 +16,7 @@ from driftload.functions.json_text import render
 from driftload.functions.payload import decode_utf8
 from driftload.operators.flatten import column_name_of, event_cells, names_clash, once, root_match
 from driftload.operators.names import upper_name
-from driftload.operators.parsing import REJECT_NAME_COLLISION, keep_where, record_ref, screen
+from driftload.operators.parsing import REJECT_NAME_COLLISION, keep_where, record_ref, screen, screen_mended
 
 # How a shard stream record is identified.
 SHARD_RECORD_KEY = ["shard_id", "sequence_number", "sub_sequence_number"]
@@ -79,14 +79,15 @@ def transform(
     drop: list[str] | None = None,
     carry: list[str] | None = None,
     aside: Column | None = None,
+    mend: bool = False,
 ) -> Transformed:
     """Transform records (with ``record_ref`` and ``text``) into cells of loadable events.
 
     ``roots`` are the attributes to flatten (None: every object), ``drop`` the top-level
     attributes to discard, ``carry`` record columns to keep on every cell. ``aside`` gives a reason of the caller's own
-    to reject a record that could be parsed.
+    to reject a record that could be parsed. With ``mend`` a few harmless defects of the text are allowed (see ``screen_mended``).
     """
-    screened = screen(records)
+    screened = screen_mended(records) if mend else screen(records)
     reason = F.col("reason") if aside is None else F.coalesce("reason", aside)
     events = F.when(reason.isNull(), F.coalesce(F.try_variant_get(F.col("doc"), "$", "array<variant>"), F.array("doc")))
     cells = F.transform(events, lambda event: event_cells(event, roots, drop))

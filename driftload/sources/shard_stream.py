@@ -107,10 +107,12 @@ def _in_order(dataset, flt):
     """
     groups = []
     for fragment in dataset.get_fragments(filter=flt):
+        column = fragment.metadata.schema.to_arrow_schema().get_field_index("_pos")
         for group in fragment.split_by_row_group(filter=flt):
-            known = (group.row_groups[0].statistics or {}).get("_pos")
+            # Other columns' statistics may be of types that can't be read, so only this column's are.
+            known = fragment.metadata.row_group(group.row_groups[0].id).column(column).statistics
             # Without statistics a group may hold any position; ";" sorts after every position.
-            groups.append((known["min"], known["max"], group) if known else (BEFORE_FIRST, ";", group))
+            groups.append((known.min, known.max, group) if known is not None and known.has_min_max else (BEFORE_FIRST, ";", group))
     together, last = [], BEFORE_FIRST
     for least, most, group in sorted(groups, key=lambda g: g[:2]):
         if together and least > last:

@@ -46,6 +46,8 @@ class LoadSettings:
     """Arrival interval (seconds) by which new columns are ordered and batches are dated; see ``batch_columns``."""
     check_envelope: bool = False
     """Set aside records whose own fields break the stream's limits."""
+    mend: bool = False
+    """Read text with a few harmless defects too; for records that an earlier load set aside."""
     preview_rows: int = 0
     """Payloads of every batch to keep in its result for inspection; what is loaded doesn't change."""
 
@@ -91,7 +93,7 @@ class BatchLoader:
         records = with_text(batch.dropDuplicates(s.record_key), s.record_key)
         carry = ["arrival_ts"] if "arrival_ts" in records.columns else []
         aside = F.when(F.size(broken_rules()) > 0, F.lit(REJECT_ENVELOPE)) if s.check_envelope else None
-        t = transform(records, s.roots, [s.drop_field] if s.drop_field else [], carry, aside)
+        t = transform(records, s.roots, [s.drop_field] if s.drop_field else [], carry, aside, s.mend)
         t = replace(t, records=t.records.drop("payload").persist(StorageLevel.MEMORY_AND_DISK))
         try:
             counts = Observation()
