@@ -38,6 +38,8 @@ BLOCK_WORDS = 1 << 20
 # Bytes of text per part of the distinct words.
 PART_BYTES = 1 << 25
 ENCODED_AT_ONCE = 1 << 14
+# Words whose number of tokens a task remembers before it starts anew.
+REMEMBERED_WORDS = 1 << 20
 
 
 def load(definition: str) -> Tokenizer:
@@ -211,6 +213,35 @@ def encode(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id", text
     return texts.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(lambda b, e: _fill_blocks(folder, b, e), "id bigint, tokens binary")
 
 
+def count_tokens(docs: DataFrame, tokenizer_file: str, text_column: str = "text") -> DataFrame:
+    """``docs`` with ``n_tokens`` in place of the text: how many ids ``encode`` would give. A null text has none.
+
+    Tasks remember the number of tokens of the words they have met, so no word is dealt out and hardly any is encoded twice.
+    """
+    with open(tokenizer_file, encoding="utf-8") as f:
+        definition = f.read()
+    load(definition)
+    shared, others = docs.sparkSession.sparkContext.broadcast(definition), [c for c in docs.columns if c != text_column]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        tokenizer = load(shared.value)
+        split, known = word_splitter(tokenizer), {}
+        for batch in slices(batches, len(others)):
+            texts = [split(t.as_py() or "") for t in batch.column(len(others))]
+            new = list({w for words in texts for w in words} - known.keys())
+            if len(known) > REMEMBERED_WORDS:
+                new, known = list({w for words in texts for w in words}), {}
+            for s in range(0, len(new), ENCODED_AT_ONCE):
+                some = new[s : s + ENCODED_AT_ONCE]
+                known.update(zip(some, (len(e.ids) for e in tokenizer.encode_batch(some, add_special_tokens=False)), strict=True))
+            counts = [sum(map(known.__getitem__, words)) for words in texts]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(counts, pa.int64())], [*others, "n_tokens"])
+
+    narrow = docs.select(*others, F.col(text_column).cast("string"))
+    return narrow.mapInArrow(run, ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in narrow.schema.fields[:-1]), "n_tokens bigint"]))
+
+
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """``encoded`` with ``text``: the pieces of its ``tokens``, special ones included, joined as the tokenizer joins them.
 

@@ -81,7 +81,7 @@ def test_quality_on_held_out_documents(spark):
         words = [f"w{n}" for n in rng.integers(0, 80, 40)] + ["loser"] * toxic
         rows.append((i, " ".join(w.upper() + "!!" if bad else w for w in words), "host" if i % 3 else None, "en"))
         labels.append((i, int(not bad), int(toxic)))
-    docs = spark.createDataFrame([*rows, (None, None, None, None)], "doc_id bigint, text string, source string, lang string")
+    docs = spark.createDataFrame([*rows, (None, None, None, None)], "doc_id bigint, text string, source string, lang string").withColumns({"quality": F.lit("clashing"), "toxic": F.lit("clashing")})
     known = spark.createDataFrame(labels[:250], "doc_id bigint, quality int, toxic int")
     keep = {r["doc_id"]: r["keep"] for r in quality.classify(docs, known).collect()}
     assert len(keep) == 401
@@ -102,6 +102,17 @@ def test_tokens_equal_those_of_the_whole_text(docs):
         assert found[i]["text"] == whole.decode(ids, skip_special_tokens=False)
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the tokenizer file")
+def test_token_counts_equal_those_of_the_whole_text(docs, monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(bpe, "REMEMBERED_WORDS", 5)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    whole = Tokenizer.from_file(path)
+    found = {tuple(r) for r in bpe.count_tokens(docs.select("text", "doc_id", "source"), path).where("doc_id IS NOT NULL").collect()}
+    assert found == {(i, "s", len(whole.encode(t or "", add_special_tokens=False).ids)) for i, t in enumerate(TEXTS)}
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the tokenizer file")
 def test_words_with_any_latin_character_are_split_as_in_the_whole_text():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
@@ -116,6 +127,7 @@ def test_archives_round_trip_in_chunks(spark, tmp_path):
     payloads = {1: b"same", 2: b"same", 3: b"", 4: None, 5: bytes(range(256)) * 40, 6: b"\r\n\r\nWARC/1.1\r\n"}
     rows = spark.createDataFrame([(k, "http://made.up/ page", v) for k, v in payloads.items()], "id bigint, url string, payload binary")
     manifest = warc.write_archives(rows, str(tmp_path / "a"), chunk_bytes=1000, file_bytes=500)
+    assert warc.read_archives(manifest).select(F.spark_partition_id()).distinct().count() > 1
     chunks = collections.defaultdict(list)
     for r in warc.read_archives(manifest, chunk_bytes=700).orderBy("chunk").collect():
         chunks[int(r["record"].split(":")[-1])].append(r)
@@ -134,6 +146,8 @@ def test_shards_are_even_and_stable(spark):
     assert sum(a != b for a, b in zip(before, after, strict=True) if a != 9) < 200
     placed = sharding.place(spark.createDataFrame([(1, "x"), (1, "y"), (None, "z")], "slot_key int, other string"), "slot_key", names).collect()
     assert len(placed) == 3 and placed[0]["shard"] in names
+    clashing = sharding.place(spark.createDataFrame([(1, "x", "y")], "k int, shard string, slot string"), "k", names)
+    assert clashing.columns == ["k", "slot", "shard"] and clashing.first()["shard"] in names
 
 
 def test_top_k_equals_full_scores(spark):
