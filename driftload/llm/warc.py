@@ -203,7 +203,8 @@ def read_archives(manifest: DataFrame, chunk_bytes: int = CHUNK_BYTES, with_data
                 if held:
                     yield batch(held)
 
-    return manifest.select("path").repartition("path").mapInArrow(run, CHUNKS)
+    # Adaptive execution merges small partitions, but not those of a stated number: each archive is a task of its own.
+    return manifest.select("path").repartition(max(1, manifest.count())).mapInArrow(run, CHUNKS)
 
 
 def record_number(name: str) -> F.Column:
