@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 CANDIDATES = 8192
 QUERIES = 2048
 # The shares of every list that are read before bounds are taken.
-DEPTHS = (0.25, 0.5, 0.75)
+DEPTHS = (0.5, 0.85, 0.9, 0.95)
 
 
 def best(queries: np.ndarray, vectors: np.ndarray, k: int) -> list[np.ndarray]:
@@ -28,6 +28,19 @@ def best(queries: np.ndarray, vectors: np.ndarray, k: int) -> list[np.ndarray]:
     n = len(vectors)
     small = vectors.shape[1] * float(np.abs(queries).max(initial=0)) * float(np.abs(vectors).max(initial=0)) < 2**23
     vectors, queries = (x.astype(np.float32 if small else np.float64) for x in (vectors, queries))
+    found = settled(queries, vectors, k)
+    active = np.flatnonzero([f is None for f in found])
+    if len(active):  # these lists are read to their ends
+        scores = queries[active] @ vectors.T
+        bar = np.partition(scores, max(0, n - k), axis=1)[:, max(0, n - k)]
+        for i, q in enumerate(active):
+            found[q] = np.flatnonzero(scores[i] >= bar[i])
+    return found
+
+
+def settled(queries: np.ndarray, vectors: np.ndarray, k: int) -> list[np.ndarray | None]:
+    """Like ``best``, from bounds alone; None for a query whose bounds leave too many vectors."""
+    n = len(vectors)
     order = np.argsort(-vectors, axis=0, kind="stable")
     lists = np.take_along_axis(vectors, order, axis=0)
     place = np.empty_like(order)
@@ -49,11 +62,6 @@ def best(queries: np.ndarray, vectors: np.ndarray, k: int) -> list[np.ndarray]:
         for i in np.flatnonzero(done):
             found[active[i]] = np.flatnonzero(left[i])
         active = active[~done]
-    if len(active):  # these lists are read to their ends
-        scores = queries[active] @ vectors.T
-        bar = np.partition(scores, max(0, n - k), axis=1)[:, max(0, n - k)]
-        for i, q in enumerate(active):
-            found[q] = np.flatnonzero(scores[i] >= bar[i])
     return found
 
 

@@ -164,6 +164,15 @@ def test_top_k_equals_full_scores(spark):
     assert {tuple(r) for r in found} == want
 
 
+def test_bounds_settle_top_k_before_lists_end():
+    rng = np.random.default_rng(8)
+    vectors = rng.normal(size=(2000, 64))
+    vectors = np.floor(256 * vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
+    found = topk.settled(vectors[:40], vectors, 6)
+    for q, near in enumerate(found):
+        assert near is not None and len(near) <= 250 and set(np.argsort(-(vectors @ vectors[q]), kind="stable")[:6]) <= set(near)
+
+
 def test_token_totals_count_each_batch_once(spark, tmp_path):
     schema = "change string, source string, lang string, tokenizer string, tokens bigint, tokens_before bigint"
     totals = rollups.TokenTotals(spark, str(tmp_path / "totals"))
