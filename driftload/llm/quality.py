@@ -108,7 +108,7 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, targets: list[str], most_r
             rows = [slots[s:e].tobytes() for s, e in zip(bounds[:-1], bounds[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), pa.array([f.tobytes() for f in form], pa.binary()), *batch.columns[1:]], ["slots", "form", *targets])
 
-    texts = docs.join(chosen, "doc_id").select(F.col("text").cast("binary"), *(F.col(t).cast("int").alias(t) for t in targets))
+    texts = docs.select("doc_id", "text").join(chosen, "doc_id").select(F.col("text").cast("binary"), *(F.col(t).cast("int").alias(t) for t in targets))
     rows = texts.mapInArrow(run, ", ".join(["slots binary", "form binary", *(f"`{t}` int" for t in targets)])).toArrow()
     bounds = np.concatenate([[0], np.cumsum([len(x.as_py()) // 4 for x in rows["slots"]], dtype=np.int64)]).astype(np.int64)
     slots = np.frombuffer(b"".join(x.as_py() for x in rows["slots"]), np.int32)

@@ -34,11 +34,12 @@ def lookup_table(shards: list[str], size: int = TABLE_SIZE) -> list[int]:
 
 
 def place(records: DataFrame, key: str, shards: list[str], size: int = TABLE_SIZE) -> DataFrame:
-    """``records`` with ``slot`` and ``shard``. Equal keys share a shard, null keys too."""
+    """``records`` with ``slot`` and ``shard``, in place of columns of these names. Equal keys share a shard, null keys too."""
     owner = lookup_table(shards, size)
-    table = records.sparkSession.createDataFrame([(slot, shards[i]) for slot, i in enumerate(owner)], "slot int, shard string")
-    slots = records.withColumn("slot", F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(size)).cast("int"))
-    return slots.join(F.broadcast(table), "slot").select(*records.columns, "slot", "shard")
+    table = records.sparkSession.createDataFrame([(slot, shards[i]) for slot, i in enumerate(owner)], "_slot int, _shard string")
+    slots = records.withColumn("_slot", F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(size)).cast("int"))
+    own = [c for c in records.columns if c.lower() not in ("slot", "shard")]
+    return slots.join(F.broadcast(table), "_slot").select(*own, F.col("_slot").alias("slot"), F.col("_shard").alias("shard"))
 
 
 def document_shards(spark: SparkSession, folder: str, shards: int = 256) -> DataFrame:
