@@ -73,7 +73,7 @@ class CatalogTable:
         """Stored columns in order (lineage columns hidden); no rows are read."""
         if not self.exists():
             return []
-        required = set(json.loads(self._property(_REQUIRED_PROPERTY) or "[]"))
+        required = set(json.loads(self.table_property(_REQUIRED_PROPERTY) or "[]"))
         out = []
         for c in self.spark.catalog.listColumns(self.ident):
             if c.name in LINEAGE_COLUMNS:
@@ -81,14 +81,15 @@ class CatalogTable:
             out.append(ColumnSpec(c.name, SPARK_TYPES.get(c.dataType, c.dataType.upper()), c.name not in required))
         return out
 
-    def _property(self, key: str) -> str | None:
+    def table_property(self, key: str) -> str | None:
+        """One of the table's properties, None if it lacks it."""
         rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.ident}").collect()
         for r in rows:
             if r.key == key:
                 return r.value
         return None
 
-    def create(self, columns: list[ColumnSpec], location: str | None = None) -> None:
+    def create(self, columns: list[ColumnSpec], location: str | None = None, properties: dict[str, str] | None = None) -> None:
         """Create the table with these columns plus lineage, partitioned by batch.
 
         Nullability is kept as a table property, since Parquet tables store every column as
@@ -98,12 +99,13 @@ class CatalogTable:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_identifier(self.database)}{db_loc}")
         cols = [f"{quote_identifier(c.name)} {WAREHOUSE_TYPES.get(c.data_type, c.data_type)}" for c in columns]
         cols += [f"{quote_identifier(EVENT_REF_COLUMN)} string", f"{quote_identifier(BATCH_COLUMN)} string"]
-        required = json.dumps([c.name for c in columns if not c.nullable])
+        properties = {_REQUIRED_PROPERTY: json.dumps([c.name for c in columns if not c.nullable]), **(properties or {})}
+        listed = ", ".join("'{}' = '{}'".format(*(x.replace("'", "''") for x in p)) for p in properties.items())
         loc = f" LOCATION '{location}'" if location else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.ident} ({', '.join(cols)}) USING parquet "
             f"PARTITIONED BY ({quote_identifier(BATCH_COLUMN)}){loc} "
-            f"TBLPROPERTIES ('{_REQUIRED_PROPERTY}' = '{required.replace(chr(39), chr(39) * 2)}')"
+            f"TBLPROPERTIES ({listed})"
         )
 
     def add_variant_columns(self, names: list[str]) -> None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -11,6 +11,15 @@ def upper_name(c):
     return F.upper(c)
 
 
+def event_table_name(event: Column, event_type: Column) -> Column:
+    """Name of the table for an event's kind, such as PRODUCT_VIEWED for ``' product  viewed'``.
+
+    The kind is the event's name, else its type, else OTHER; text of spaces alone is no name. Only the space character counts as one.
+    """
+    kind = F.coalesce(*[F.when(F.trim(text) != "", text) for text in (event, event_type)], F.lit("OTHER"))
+    return upper_name(F.regexp_replace(F.trim(kind), " +", "_"))
+
+
 def collisions(cells: DataFrame) -> DataFrame:
     """One row per event and upper-case column name reached by two or more distinct paths:
     ``event_ref``, ``column_name`` (upper case) and ``paths`` (each path's keys joined by '.',

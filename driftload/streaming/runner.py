@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from driftload.streaming.loader import BatchLoader
+# Handles a micro-batch, given with its id.
+BatchHandler = Callable[[DataFrame, int], None]
 
 
 def start_load(
     stream: DataFrame,
-    loader: BatchLoader,
+    loader: BatchHandler,
     checkpoint: str,
     interval_seconds: int | None = None,
     query_name: str | None = None,
@@ -38,6 +41,6 @@ def finish(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def load_available(stream: DataFrame, loader: BatchLoader, checkpoint: str) -> None:
+def load_available(stream: DataFrame, loader: BatchHandler, checkpoint: str) -> None:
     """Load everything that has arrived so far, then stop (a bounded run of the stream)."""
     finish(start_load(stream, loader, checkpoint))
