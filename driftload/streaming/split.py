@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from urllib.parse import quote, unquote
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +21,9 @@ from driftload.streaming.loader import BatchLoader, BatchResult, LoadSettings
 # Table property with the name that a table's events give it, percent-encoded.
 NAME_PROPERTY = "driftload.event_table"
 
+# Tables written side by side; most are too small to keep a cluster busy.
+TABLES_AT_ONCE = 8
+
 
 def catalog_name(name: Column) -> Column:
     """The catalog's name for an event table: the same, or for names that a catalog doesn't allow what does of them and a digest."""
@@ -67,9 +71,13 @@ class SplitLoader(BatchLoader):
         events = self._by_table(t.events).sortWithinPartitions("table").persist(StorageLevel.MEMORY_AND_DISK)
         try:
             added = self._grow(events, tag)
-            for name in added:
+
+            def write(name: str) -> None:
                 table = self.target.table(name)
                 table.write_batch(to_rows(events.where(F.col("table") == name), table.columns(), tag), tag)
+
+            with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
+                list(pool.map(inheritable_thread_target(batch.sparkSession)(write), added))
             if written:
                 written(t.records)
             counts = t.records.agg(F.count(F.lit(1)), F.count("reason")).first()
