@@ -174,10 +174,11 @@ def mine(
     total, asked = rows.agg(F.count("*"), F.count_if(F.expr(is_anchor))).first()
     across, down = blocks_of(total, ROWS), blocks_of(asked, ANCHORS)
     spread, keys = F.xxhash64("id"), ["length", "a", "b"]
-    dealt_rows = rows.withColumns({"length": F.size("vector"), "b": F.pmod(spread, F.lit(across)), "a": F.explode(F.sequence(F.lit(0), F.lit(down - 1)))})
+    # Both sides' block numbers are ints, as groups of equal keys but other types lie in different partitions and never meet.
+    dealt_rows = rows.withColumns({"length": F.size("vector"), "b": F.pmod(spread, F.lit(across)).cast("int"), "a": F.explode(F.sequence(F.lit(0), F.lit(down - 1)))})
 
     def met(anchors: DataFrame, compare, names: list[str]) -> DataFrame:
-        dealt = anchors.withColumns({"length": F.size("vector"), "a": F.pmod(spread, F.lit(down)), "b": F.explode(F.sequence(F.lit(0), F.lit(across - 1)))})
+        dealt = anchors.withColumns({"length": F.size("vector"), "a": F.pmod(spread, F.lit(down)).cast("int"), "b": F.explode(F.sequence(F.lit(0), F.lit(across - 1)))})
 
         def run(asking: pa.Table, there: pa.Table) -> pa.Table:
             found = list(compare(asking, there)) if len(asking) and len(there) else []

@@ -39,6 +39,22 @@ def test_negatives_equal_those_of_all_pairs(spark, width, monkeypatch):
     assert negatives.mine(table.limit(0), "id % 10 = 0").count() == 0
 
 
+def test_blocks_meet_in_every_partition(spark, monkeypatch):
+    monkeypatch.setattr(negatives, "ROWS", 60)
+    monkeypatch.setattr(negatives, "ANCHORS", 10)
+    rng = np.random.default_rng(3)
+    vectors, labels = rng.normal(size=(300, 6)).round(2), rng.integers(0, 3, 300)
+    table = spark.createDataFrame([(i, int(n), v.tolist(), "", 0) for i, (n, v) in enumerate(zip(labels, vectors))], SCHEMA)
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")  # small partitions would be merged into one
+    try:
+        found = {tuple(r) for r in negatives.mine(table, "id % 10 = 0").collect()}
+    finally:
+        spark.conf.unset(setting)
+    want = brute(np.arange(300), labels, np.floor(256 * vectors).astype(int), range(0, 300, 10))
+    assert found == {tuple(map(int, w)) for w in want}
+
+
 def test_bounds_hold_and_leave_few_rows_to_score():
     rng = np.random.default_rng(5)
     x = np.floor(256 * (v := rng.normal(size=(4000, 64))) / np.linalg.norm(v, axis=1, keepdims=True))
