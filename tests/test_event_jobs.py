@@ -2,12 +2,13 @@
 
 import datetime as dt
 import math
+import re
 from collections import defaultdict
 
 import pytest
 
 import brute
-from driftload.plans import events, records
+from driftload.plans import events, records, warehouse
 
 
 @pytest.fixture(scope="module")
@@ -149,3 +150,26 @@ def test_cross_source_check(spark, data_dir):
         expected |= {("stream_only", m, c, v) for c, v in s[m] - a[m]}
         expected |= {("archive_only", m, c, v) for c, v in a[m] - s[m]}
     assert {tuple(r) for r in cross_source_check(spark, folder).collect()} == expected
+
+
+def test_cross_source_check_names_the_side_of_each_difference(spark, tmp_path):
+    # Made-up events: "a" differs in one value and one column, "b" is the same, "c" and "d" came by one way only.
+    sent = ['{"messageId":"a","x":1,"y":2}', '{"messageId":"b","x":1}', '{"messageId":"c","x":1}', '{"x":5}']
+    kept = ['{"messageId":"a","X":3}', '{"messageId":"b","x":1}', '{"messageId":"b","x":1}', '{"messageId":"d","x":1}']
+    at = dt.datetime(2024, 1, 1)
+    records = [("web-events", "s", str(i), 0, "k", at, bytearray(t.encode())) for i, t in enumerate(sent)]
+    spark.createDataFrame(
+        records, "stream_name string, shard_id string, sequence_number string, sub_sequence_number bigint, partition_key string, arrival_ts timestamp, payload binary"
+    ).write.parquet(f"{tmp_path}/shard_records.parquet")
+    lines = [("f", i + 1, t, at) for i, t in enumerate(kept)]
+    spark.createDataFrame(lines, "file_path string, line_number bigint, line string, modified_ts timestamp").write.parquet(f"{tmp_path}/archive_lines.parquet")
+    found = {tuple(r) for r in warehouse.cross_source_check(spark, str(tmp_path)).collect()}
+    assert found == {("stream_only", "a", "X", "1"), ("stream_only", "a", "Y", "2"), ("archive_only", "a", "X", "3")}
+
+
+@pytest.mark.parametrize("job", [
+    warehouse.cross_source_check,
+])
+def test_records_are_read_for_one_parse_only(spark, data_dir, job):
+    plan = job(spark, f"{data_dir}/odd")._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Relation \[[^\]]*payload#", plan)) <= 1
