@@ -168,7 +168,8 @@ def test_cross_source_check_names_the_side_of_each_difference(spark, tmp_path):
 
 
 @pytest.mark.parametrize("job", [
-    warehouse.cross_source_check, events.join_on_message_id, warehouse.final_table_schema, events.cast_all_to_string, events.column_fill_rates, events.dedupe_by_message_id,
+    events.join_on_message_id, events.cast_all_to_string, events.column_fill_rates, events.dedupe_by_message_id,
+    warehouse.final_table_schema, warehouse.batch_metrics, warehouse.cross_source_check,
 ])
 def test_records_are_read_for_one_parse_only(spark, data_dir, job):
     plan = job(spark, f"{data_dir}/odd")._jdf.queryExecution().optimizedPlan().toString()
