@@ -191,3 +191,17 @@ def test_objects_flatten_at_any_depth(spark):
     recs = _records(spark, [json.dumps(e) for e in events])
     got = {(r.event_ref, tuple(r.path)): r.text for r in transform(recs, ["context"], []).cells.select("event_ref", "path", "text").collect()}
     assert got == {(f"r{i}/0", tuple(p)): brute.text_of(v) for i, e in enumerate(events) for p, v in brute.flatten_event(e, ["context"])}
+
+
+def test_only_a_single_whole_value_is_accepted(spark):
+    """Texts made up for the test: what follows a value, brackets that close more than was opened, and nesting as deep as is parsed."""
+    deep = '{"a":' * 999 + "{}" + "}" * 999
+    texts = ['{"a":1.50} ', '{"a":1}]', '{"a":1},{"b":2}', '{"a":1},"x"]', '{"a":1},"x"] []', '{"a":"}]"}', '{"a":"\\u007d"}', '{"a":1}\x00', deep, '[{"a":1}],[]']
+    got = [r.reason for r in screen(_records(spark, texts)).orderBy(F.substring("record_ref", 2, 9).cast("int")).collect()]
+    assert got == [None, *["invalid_json"] * 4, None, None, "invalid_json", None, "invalid_json"]
+
+
+def test_fractions_are_found_outside_strings_only(spark):
+    text = '{"v":"4.10 \\" 1.0","n":[1.0,-2.50,3e2,10.25e1,7],"1.0":0.5}'
+    cells = transform(_records(spark, [text]), []).cells
+    assert {r.column_name: r.text for r in cells.collect()} == {"v": '4.10 " 1.0', "n": "[1.0,-2.5,300.0,102.5,7]", "1_0": "0.5"}
