@@ -61,3 +61,20 @@ def test_table_grows_and_replays(spark, tmp_path):
     got = sorted(tuple(r) for r in long_form(table.read(), cols).collect())
     assert got == [("r0/0", "A B;C", "1"), ("r0/0", "IT'S", "q"), ("r0/0", "messageid", "m0"), ("r1/0", "X`Y", "[1]"), ("r1/0", "messageid", "m1")]
     assert columns_frame(spark, cols).count() == len(cols)
+
+
+def _plan(df, kind="optimizedPlan"):
+    return getattr(df._jdf.queryExecution(), kind)().toString()
+
+
+def test_a_wide_table_costs_no_search_per_column(spark):
+    from driftload.operators.evolution import to_rows
+
+    # Made-up events; the second has a value of every kind.
+    rows = [("r0", '{"messageId":"m0"}'), ("r1", '{"messageId":"m1","a":{"b":1.50,"C":null},"d.e":[{"x":1}],"f":true}')]
+    events = transform(spark.createDataFrame(rows, "record_ref string, text string"), ["a"], []).events
+    columns = [ColumnSpec(n) for n in ("MESSAGEID", "A_B", "A_C", "D_E", "f", *(f"UNUSED {i}" for i in range(60)))]
+    stored = to_rows(events, columns, "b0")
+    assert _plan(stored).count("element_at(") == 0
+    got = {tuple(r) for r in long_form(stored, columns).collect()}
+    assert got == {("r0/0", "MESSAGEID", "m0"), ("r1/0", "MESSAGEID", "m1"), ("r1/0", "A_B", "1.5"), ("r1/0", "D_E", '[{"x":1}]'), ("r1/0", "f", "true")}
