@@ -78,3 +78,15 @@ def test_a_wide_table_costs_no_search_per_column(spark):
     assert _plan(stored).count("element_at(") == 0
     got = {tuple(r) for r in long_form(stored, columns).collect()}
     assert got == {("r0/0", "MESSAGEID", "m0"), ("r1/0", "MESSAGEID", "m1"), ("r1/0", "A_B", "1.5"), ("r1/0", "D_E", '[{"x":1}]'), ("r1/0", "f", "true")}
+
+
+def test_column_names_are_gathered_without_sorting_cells(spark):
+    from driftload.operators.names import column_order
+
+    # Made-up events: one column reached by two spellings.
+    rows = [("r0", '{"z":1,"messageId":"m0","a":{"b":1}}'), ("r1", '{"a":{"B":1},"Z":2}')]
+    cells = transform(spark.createDataFrame(rows, "record_ref string, text string"), ["a"], []).plain_cells()
+    order = column_order(cells.drop("column_name").withColumnRenamed("upper_name", "column_name"))
+    assert [r.column_name for r in order.orderBy("position").collect()] == ["MESSAGEID", "Z", "A_B"]
+    aggregates = [line for line in _plan(order, "executedPlan").splitlines() if "Aggregate" in line]
+    assert "HashAggregate" in aggregates[-1], aggregates  # the first step after the cells, as plans are printed from their end
